@@ -146,3 +146,22 @@ def append_members(
     missing = members.select(*attrs).join(existing.select(*natural), natural, "left_anti")
     added = number_rows(missing, natural, id_col, start=max_key(existing, id_col)).select(*columns)
     return existing.select(*columns).unionByName(added), added
+
+
+def quantile_groups(df: DataFrame, order_by: Sequence[str | Column], groups: int, out_col: str) -> DataFrame:
+    """Cut rows, sorted by ``order_by``, into ``groups`` groups numbered from 1.
+
+    Group sizes differ by at most one and earlier groups are the larger ones
+    (the rule of SQL ``NTILE``), but the global rank comes from
+    :func:`number_rows`, so no single task has to sort every row.
+    """
+    ranked = number_rows(df, order_by, "_rank")
+    total = ranked.count()
+    q, r = divmod(total, groups)
+    k = F.col("_rank")
+    big = F.lit(r * (q + 1))
+    if q == 0:
+        group = k
+    else:
+        group = F.when(k <= big, F.ceil(k / F.lit(q + 1))).otherwise(F.lit(r) + F.ceil((k - big) / F.lit(q)))
+    return ranked.withColumn(out_col, group.cast("int")).drop("_rank")

@@ -88,3 +88,8 @@ def read_source_tables(spark: SparkSession, root: str, names: Iterable[str] | No
     for name in names or ():
         tables[name]
     return tables
+
+
+def read_raw_tables(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """Source tables exactly as stored (no conforming), for schema checks."""
+    return {n: spark.read.parquet(f"{root.rstrip('/')}/{n}.parquet") for n in (names or SOURCE_SCHEMAS)}

@@ -49,19 +49,51 @@ def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+def _split(row):
+    key, floats = [], []
+    for v in row:
+        n = _norm(v)
+        if isinstance(v, float) and not math.isnan(v):
+            key.append(("f",))
+            floats.append(v)
+        else:
+            key.append(n)
+    return tuple(key), floats
+
+
+def _close(a: list[float], b: list[float]) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9) for x, y in zip(a, b))
+
+
+def same_rows(got: list[tuple], expected: list[tuple]) -> tuple[bool, list, list]:
+    """Multiset equality; doubles compare with a relative tolerance."""
+    from collections import defaultdict
+
+    ga, gb = defaultdict(list), defaultdict(list)
+    for r in got:
+        k, f = _split(r)
+        ga[k].append(f)
+    for r in expected:
+        k, f = _split(r)
+        gb[k].append(f)
+    only_a, only_b = [], []
+    for k in set(ga) | set(gb):
+        fa, fb = sorted(ga.get(k, [])), sorted(gb.get(k, []))
+        if len(fa) != len(fb) or not all(_close(x, y) for x, y in zip(fa, fb)):
+            only_a.append((k, fa[:2]))
+            only_b.append((k, fb[:2]))
+    return not only_a, only_a, only_b
+
+
 def assert_same(spark_df, sql: str, folder: str, limit_diff: int = 5) -> int:
     """Assert the Spark frame equals the SQL result as a multiset of rows."""
     names, expected = duck_rows(sql, folder)
     got_rows = [tuple(r) for r in spark_df.collect()]
     assert list(spark_df.columns) == names, (list(spark_df.columns), names)
-    a, b = normalise(got_rows), normalise(expected)
-    if a != b:
-        from collections import Counter
-
-        ca, cb = Counter(a), Counter(b)
-        only_spark = list((ca - cb).elements())[:limit_diff]
-        only_sql = list((cb - ca).elements())[:limit_diff]
+    ok, only_spark, only_sql = same_rows(got_rows, expected)
+    if not ok:
         raise AssertionError(
-            f"rows differ: spark {len(a)} sql {len(b)}\nonly in spark: {only_spark}\nonly in sql: {only_sql}"
+            f"rows differ: spark {len(got_rows)} sql {len(expected)}\n"
+            f"only in spark: {only_spark[:limit_diff]}\nonly in sql: {only_sql[:limit_diff]}"
         )
-    return len(a)
+    return len(got_rows)
