@@ -123,3 +123,13 @@ def validate_source_schemas(spark: SparkSession, raw_tables, fail: bool = True)
     if fail:
         assert_schemas(report.collect())
     return report
+
+
+WAREHOUSE_TABLE_COUNTS_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT 'DIM_Time' AS "table", CAST(count(*) AS BIGINT) AS rows FROM dim_time
+UNION ALL SELECT 'DIM_Customer', count(*) FROM dim_customer
+UNION ALL SELECT 'DIM_Product', count(*) FROM dim_product
+UNION ALL SELECT 'DIM_SalesPerson', count(*) FROM dim_salesperson
+UNION ALL SELECT 'FACT_Sales', count(*) FROM facts
+UNION ALL SELECT 'rejects', count(*) FROM rejects
+"""

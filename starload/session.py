@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -79,3 +80,22 @@ __all__ = [
     "build_session", "checkpoint_root", "ensure_checkpoint_dir", "scratch_path", "local_path",
     "join_path",
 ]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Local mode passes the package's folder on the workers' ``PYTHONPATH``;
+    on a cluster the package is expected on the executors (installed or sent
+    with ``--py-files``).
+    """
+    import os
+
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    current = sc.environment.get("PYTHONPATH", "")
+    parts = [p for p in current.split(os.pathsep) if p]
+    if parent not in parts:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([parent] + parts)

@@ -102,6 +102,46 @@ class TableStore:
             return None
         return self.spark.read.parquet(f"{self._table_dir(name, partition)}/{versions[-1]}")
 
+    # -- tables rewritten a few partitions at a time ---------------------------
+    def replace_partitions(self, name: str, df: DataFrame, column: str) -> str:
+        """One job writes a new version holding only the partitions in ``df``.
+
+        Partitions absent from ``df`` keep their latest earlier version, so a
+        batch that touches a few partitions rewrites only those.
+        """
+        path = f"{self._table_dir(name)}/{self._next_version(name, None)}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        return path
+
+    def partition_paths(self, name: str) -> dict[str, str]:
+        """Latest committed folder of every partition of a table written by
+        :meth:`replace_partitions`."""
+        latest: dict[str, str] = {}
+        base = self._table_dir(name)
+        for v in self.committed_versions(name):
+            for part in self._list(f"{base}/{v}"):
+                if "=" in part:
+                    latest[part] = f"{base}/{v}/{part}"
+        return latest
+
+    def read_partitions(self, name: str, only: list[str] | None = None) -> DataFrame | None:
+        """The latest copy of each partition (or of the ``only`` ones)."""
+        from pyspark.sql import functions as F
+
+        paths = self.partition_paths(name)
+        chosen = [(k, p) for k, p in sorted(paths.items()) if only is None or k in only]
+        if not chosen:
+            return None
+        # A partition folder read directly lacks its column; put it back from the name.
+        frames = [
+            self.spark.read.parquet(p).withColumn(k.split("=", 1)[0], F.lit(k.split("=", 1)[1]))
+            for k, p in chosen
+        ]
+        df = frames[0]
+        for f in frames[1:]:
+            df = df.unionByName(f)
+        return df
+
     # -- run progress --------------------------------------------------------
     def _marker(self, run_id: str, step: str) -> str:
         return f"{self.root}/_runs/{run_id}/{step}"
