@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.plans import audits, reports, run_reports
+from starload.plans import analytics, audits, reports, run_reports
 from starload.plans.calendar import build_dim_time, month_rate_table as month_rates, parse_rate_rows
 from starload.plans.dimensions import build_dim_customer, build_dim_product, build_dim_salesperson
 from starload.plans.facts import fact_columns, flatten_feed, monthly_facts
@@ -259,3 +259,50 @@ def case_mismatched_codes(spark, root):
 
 def unknown_feed_items(spark, root):
     return audits.unknown_feed_items(sources(spark, root))
+
+
+# -- analytics -------------------------------------------------------------------
+
+
+def approx_distinct_customers_per_month(spark, root):
+    return analytics.approx_distinct_customers_per_month(warehouse(spark, root))
+
+
+def approx_price_quantiles_by_brand(spark, root):
+    return analytics.approx_price_quantiles_by_brand(warehouse(spark, root))
+
+
+def approx_frequent_items(spark, root):
+    return analytics.approx_frequent_items(sources(spark, root)["invoice_lines"])
+
+
+def stratified_fact_sample(spark, root):
+    return analytics.stratified_fact_sample(warehouse(spark, root))
+
+
+def product_pairs_in_documents(spark, root):
+    return analytics.product_pairs_in_documents(sources(spark, root))
+
+
+def customer_similarity_jaccard(spark, root):
+    return analytics.customer_similarity_jaccard(warehouse(spark, root))
+
+
+def similar_customers_minhash(spark, root):
+    return analytics.similar_customers_minhash(warehouse(spark, root))
+
+
+def customer_segments_kmeans(spark, root):
+    return analytics.customer_segments_kmeans(warehouse(spark, root))
+
+
+def monthly_sales_trend_forecast(spark, root):
+    return analytics.monthly_sales_trend_forecast(warehouse(spark, root))
+
+
+def rate_forecast(spark, root):
+    return analytics.rate_forecast(load_dim_time(spark, root))
+
+
+def item_recommendations(spark, root):
+    return analytics.item_recommendations(warehouse(spark, root))
