@@ -23,13 +23,6 @@ _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
-def _partitions_for(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def number_rows(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -46,9 +39,11 @@ def number_rows(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    n = _partitions_for(df, partitions)
+    # Without a fixed count, adaptive execution sizes the range partitions
+    # from the data: one for a small dimension, many for a large one.
+    ranged = df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols)
     pinned = (
-        df.repartitionByRange(n, *order_cols)
+        ranged
         .sortWithinPartitions(*order_cols)
         .withColumn("_row_tag", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import first_missing, line_usd, month_start, parse_plain_decimal, round_cents, to_colones
+from starload.operators.concurrency import run_concurrently
 from starload.operators.keys import key_map
 from starload.plans.calendar import daily_rates, month_rate_table
 from starload.plans.dimensions import (
@@ -219,14 +220,21 @@ def monthly_facts(
     * quantity is truncated toward zero, amounts use the full quantity.
     """
     parsed = parse_entries(entries)
-    customer = ensure_placeholder_customer(customer)
-    salesperson = ensure_placeholder_salesperson(salesperson)
     codes = product.select(F.col("itemCode").alias("code"))
     first_seen = unknown_items(parsed, codes)
-    product, added = add_inferred_products(product, first_seen.select("item", "first_price"))
 
-    placeholder_customer = customer.where(F.col("cardCode") == PLACEHOLDER_CUSTOMER[0]).agg(F.max("idCustomer")).first()[0]
-    placeholder_salesperson = salesperson.where(F.col("slpCode") == PLACEHOLDER_SALESPERSON[0]).agg(F.max("idSalesPerson")).first()[0]
+    def customers():
+        dim = ensure_placeholder_customer(customer)
+        return dim, dim.where(F.col("cardCode") == PLACEHOLDER_CUSTOMER[0]).agg(F.max("idCustomer")).first()[0]
+
+    def salespeople():
+        dim = ensure_placeholder_salesperson(salesperson)
+        return dim, dim.where(F.col("slpCode") == PLACEHOLDER_SALESPERSON[0]).agg(F.max("idSalesPerson")).first()[0]
+
+    # The three dimension extensions are independent jobs; run them side by side.
+    (customer, placeholder_customer), (salesperson, placeholder_salesperson), (product, added) = run_concurrently(
+        customers, salespeople, lambda: add_inferred_products(product, first_seen.select("item", "first_price"))
+    )
 
     months = month_rate_table(time).select(
         F.make_date("year", "numberMonth", F.lit(1)).alias("month"), "idTime", "tipoCambio"

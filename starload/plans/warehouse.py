@@ -25,6 +25,7 @@ from starload.plans.facts import (
     lookup_document_keys,
     monthly_facts,
 )
+from starload.operators.concurrency import run_concurrently
 from starload.schemas import FACT_COLUMNS
 
 
@@ -82,13 +83,19 @@ class Warehouse:
 
 
 def build_dimensions(tables, existing: dict[str, DataFrame] | None = None):
-    """The calendar and the three source dimensions (before monthly additions)."""
+    """The calendar and the three source dimensions (before monthly additions).
+
+    The four are independent, so their key-numbering jobs are submitted
+    concurrently and share the cluster instead of queueing one by one.
+    """
     existing = existing or {}
     rate_rows = parse_rate_rows(tables["rate_sheet"])
-    time = build_dim_time(rate_rows, existing.get("DIM_Time"))
-    customer = build_dim_customer(tables["partners"], tables["zones"], existing.get("DIM_Customer"))
-    product = build_dim_product(tables["articles"], tables["brands"], tables["warehouse_stock"], existing.get("DIM_Product"))
-    salesperson = build_dim_salesperson(tables["salespeople"], existing.get("DIM_SalesPerson"))
+    time, customer, product, salesperson = run_concurrently(
+        lambda: build_dim_time(rate_rows, existing.get("DIM_Time")),
+        lambda: build_dim_customer(tables["partners"], tables["zones"], existing.get("DIM_Customer")),
+        lambda: build_dim_product(tables["articles"], tables["brands"], tables["warehouse_stock"], existing.get("DIM_Product")),
+        lambda: build_dim_salesperson(tables["salespeople"], existing.get("DIM_SalesPerson")),
+    )
     return rate_rows, time, customer, product, salesperson
 
 
