@@ -19,6 +19,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.operators.concurrency import run_concurrently
 from starload.operators.keys import quantile_groups
 from starload.plans.calendar import daily_rates
 from starload.plans.warehouse import Warehouse
@@ -521,14 +522,20 @@ def customer_rfm_measures(wh: Warehouse) -> DataFrame:
 def customer_rfm_scores(wh: Warehouse) -> DataFrame:
     """Recency, frequency and monetary quintile scores for customers with purchases.
 
-    Each score cuts the customers, sorted by the measure then by id, into
-    five groups with a distributed ranking (no single-task window).
+    The measures (one row per customer) are pinned once with a checkpoint;
+    the three scores are then cut concurrently, each with a distributed
+    ranking (no single-task window), and joined back by customer.
     """
-    m = customer_rfm_measures(wh)
-    m = quantile_groups(m, ["recency_days", "idCustomer"], 5, "_r")
-    m = quantile_groups(m, ["frequency", "idCustomer"], 5, "f_score")
-    m = quantile_groups(m, ["monetary", "idCustomer"], 5, "m_score")
-    return m.select(
+    m = customer_rfm_measures(wh).checkpoint(eager=True)
+    cuts = run_concurrently(
+        lambda: quantile_groups(m.select("idCustomer", "recency_days"), ["recency_days", "idCustomer"], 5, "_r"),
+        lambda: quantile_groups(m.select("idCustomer", "frequency"), ["frequency", "idCustomer"], 5, "f_score"),
+        lambda: quantile_groups(m.select("idCustomer", "monetary"), ["monetary", "idCustomer"], 5, "m_score"),
+    )
+    out = m
+    for cut in cuts:
+        out = out.join(cut.drop("recency_days", "frequency", "monetary"), "idCustomer")
+    return out.select(
         "idCustomer", "recency_days", "frequency", "monetary",
         (6 - F.col("_r")).cast("int").alias("r_score"), "f_score", "m_score",
     )

@@ -125,22 +125,21 @@ class TableStore:
         return latest
 
     def read_partitions(self, name: str, only: list[str] | None = None) -> DataFrame | None:
-        """The latest copy of each partition (or of the ``only`` ones)."""
+        """The latest copy of each partition (or of the ``only`` ones), as one relation.
+
+        The folders come from different versions, so they are read as plain
+        paths and the partition value is recovered from each file's path.
+        """
         from pyspark.sql import functions as F
 
         paths = self.partition_paths(name)
         chosen = [(k, p) for k, p in sorted(paths.items()) if only is None or k in only]
         if not chosen:
             return None
-        # A partition folder read directly lacks its column; put it back from the name.
-        frames = [
-            self.spark.read.parquet(p).withColumn(k.split("=", 1)[0], F.lit(k.split("=", 1)[1]))
-            for k, p in chosen
-        ]
-        df = frames[0]
-        for f in frames[1:]:
-            df = df.unionByName(f)
-        return df
+        column = chosen[0][0].split("=", 1)[0]
+        df = self.spark.read.parquet(*[p for _, p in chosen])
+        value = F.regexp_extract(F.col("_metadata.file_path"), f"/{column}=([^/]+)/", 1)
+        return df.withColumn(column, value)
 
     # -- run progress --------------------------------------------------------
     def _marker(self, run_id: str, step: str) -> str:
