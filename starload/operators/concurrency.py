@@ -22,3 +22,15 @@ def run_concurrently(*steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(s) for s in steps]
         return [f.result() for f in futures]
+
+
+def broadcast_if_small(df, max_rows: int = 2_000_000):
+    """Broadcast ``df`` when a count proves it holds at most ``max_rows`` rows.
+
+    Used for maps bounded by design (calendar days, sales staff). Beyond the
+    bound the frame is returned unhinted and the planner picks a shuffle
+    join, so a larger map than expected costs time instead of failing a job.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df

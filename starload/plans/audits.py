@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.operators.concurrency import broadcast_if_small
 from starload.functions import add_years, parse_sheet_date
 from starload.operators.keys import number_rows
 from starload.plans.calendar import daily_rates
@@ -100,7 +101,7 @@ def cumulative_before(ranked: DataFrame, rank_col: str, count_col: str, block: i
     ).select("_blk", "_bs")
     w = Window.partitionBy("_blk").orderBy(rank_col).rowsBetween(Window.unboundedPreceding, -1)
     inner = F.coalesce(F.sum(count_col).over(w), F.lit(0))
-    return with_blk.join(F.broadcast(starts), "_blk").withColumn(
+    return with_blk.join(broadcast_if_small(starts), "_blk").withColumn(
         "position", (F.col("_bs") + inner + F.lit(1)).cast("bigint")
     ).drop("_blk", "_bs")
 
@@ -238,7 +239,7 @@ def rate_coverage_gaps(tables, time_dim: DataFrame) -> DataFrame:
     bounds = heads.agg(F.min("DocDate").alias("lo"), F.max("DocDate").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
     covered = time_dim.select("date").distinct()
-    gaps = days.join(F.broadcast(covered), "date", "left_anti")
+    gaps = days.join(broadcast_if_small(covered), "date", "left_anti")
     head_counts = heads.groupBy(F.col("DocDate").alias("date")).agg(F.count(F.lit(1)).alias("headers"))
     lines = document_lines(tables)
     line_counts = lines.groupBy(F.col("DocDate").alias("date")).agg(
@@ -306,7 +307,7 @@ def sales_with_carried_forward_rate(wh: Warehouse) -> DataFrame:
     ).where(F.col("_rate_date").isNull() & F.col("rate_date").isNotNull())
     asof = carried.select(F.col("date").alias("DocDate"), "rate_date", F.col("carried_rate").alias("rate"))
     usd = (F.col("sign") * F.col("Quantity") * F.col("Price")).cast("decimal(28,6)")
-    return lost.join(F.broadcast(asof), "DocDate").select(
+    return lost.join(broadcast_if_small(asof), "DocDate").select(
         "doc_type", "DocEntry", "LineNum", "DocDate", "rate_date", "rate",
         usd.alias("usd"), (usd * F.col("rate")).cast("decimal(28,6)").alias("crc"),
     )

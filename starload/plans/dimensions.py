@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.concurrency import broadcast_if_small
 from starload.functions import null_default, round_cents, truncate_to_int
 from starload.operators.keys import append_members, merge_members
 from starload.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALESPERSON
@@ -38,7 +39,7 @@ INFERRED_WAREHOUSE = ("WH01", "Warehouse JSON")
 
 def _code_names(codes: DataFrame) -> DataFrame:
     # Code tables are small and fixed in size; one name per code, never a fan-out.
-    return F.broadcast(codes.groupBy("Code").agg(F.max("Name").alias("_name")))
+    return broadcast_if_small(codes.groupBy("Code").agg(F.max("Name").alias("_name")))
 
 
 def customer_members(partners: DataFrame, zones: DataFrame) -> DataFrame:

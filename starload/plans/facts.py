@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import first_missing, line_usd, month_start, parse_plain_decimal, round_cents, to_colones
-from starload.operators.concurrency import run_concurrently
+from starload.operators.concurrency import broadcast_if_small, run_concurrently
 from starload.operators.keys import key_map
 from starload.plans.calendar import daily_rates, month_rate_table
 from starload.plans.dimensions import (
@@ -77,33 +77,63 @@ class KeyMaps:
         )
 
 
+def _reason() -> F.Column:
+    return first_missing([
+        (F.col("idCustomer").isNull(), "no_customer"),
+        (F.col("idProduct").isNull(), "no_product"),
+        (F.col("idSalesPerson").isNull(), "no_salesperson"),
+        (F.col("idTime").isNull(), "no_time"),
+    ])
+
+
 def lookup_document_keys(lines: DataFrame, keys: KeyMaps) -> DataFrame:
-    """Attach the four surrogate keys and the day's rate; a miss gives NULL.
+    """Attach the four surrogate keys and the day's rate to joined lines; a miss gives NULL.
 
     Each key map has one row per natural key, so no lookup fans out. The
     calendar and salesperson maps are bounded in size (days of the rate
-    sheets, the sales staff) and are broadcast; customer and product maps
-    grow with the business and are left to adaptive execution, which
-    broadcasts them from measured sizes or splits skewed partitions of a
-    sort-merge join (one customer or item can carry a large share of lines).
+    sheets, the sales staff) and broadcast after a row-count check; customer
+    and product maps grow with the business and are left to the planner and
+    adaptive execution, which broadcast them from measured sizes or split
+    skewed partitions of a sort-merge join (one customer or item can carry a
+    large share of lines).
     """
     return (
         lines.join(keys.customer, "CardCode", "left")
         .join(keys.product, "ItemCode", "left")
-        .join(F.broadcast(keys.salesperson), "SlpCode", "left")
-        .join(F.broadcast(keys.time), "DocDate", "left")
-        .withColumn(
-            "reason",
-            first_missing([
-                (F.col("idCustomer").isNull(), "no_customer"),
-                (F.col("idProduct").isNull(), "no_product"),
-                (F.col("idSalesPerson").isNull(), "no_salesperson"),
-                (F.col("idTime").isNull(), "no_time"),
-            ]),
-        )
+        .join(broadcast_if_small(keys.salesperson), "SlpCode", "left")
+        .join(broadcast_if_small(keys.time), "DocDate", "left")
+        .withColumn("reason", _reason())
     )
 
 
+def keyed_document_lines(tables, keys: KeyMaps) -> DataFrame:
+    """Document lines with their keys, looking up header attributes on headers.
+
+    Customer, salesperson and date belong to the header, so those three keys
+    are attached to the headers (several times fewer rows than lines) before
+    the header-line join; only the product key is looked up per line. The
+    result equals :func:`lookup_document_keys` over :func:`document_lines`.
+    """
+    sp = broadcast_if_small(keys.salesperson)
+    cal = broadcast_if_small(keys.time)
+    parts = []
+    for doc_type, h, ln, sign in DOCUMENT_TYPES:
+        heads = (
+            tables[h].select("DocEntry", "DocDate", "CreateTs", "CardCode", "SlpCode")
+            .join(keys.customer, "CardCode", "left")
+            .join(sp, "SlpCode", "left")
+            .join(cal, "DocDate", "left")
+        )
+        lines = tables[ln].select("DocEntry", "LineNum", "ItemCode", "WhsCode", "Quantity", "Price")
+        parts.append(
+            lines.join(heads, "DocEntry", "inner").select(
+                F.lit(doc_type).alias("doc_type"), F.lit(sign).alias("sign"), "*"
+            )
+        )
+    joined = parts[0].unionByName(parts[1])
+    return joined.join(keys.product, "ItemCode", "left").withColumn("reason", _reason())
+
+
 def document_fact_rows(looked_up: DataFrame) -> DataFrame:
     """Facts of looked-up lines with every key found, with their origin columns."""
     quantity = (F.col("Quantity") * F.col("sign")).cast(MONEY)
@@ -243,7 +273,7 @@ def monthly_facts(
     valid = parsed.where("valid")
     keyed = (
         valid.join(products, "item", "left")
-        .join(F.broadcast(months), "month", "left")
+        .join(broadcast_if_small(months), "month", "left")
         .withColumn(
             "reason",
             first_missing([

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.plans.dimensions import build_dim_customer
-from starload.plans.facts import KeyMaps, document_fact_rows, document_lines, lookup_document_keys
+from starload.plans.facts import KeyMaps, document_fact_rows, keyed_document_lines
 from starload.schemas import DIM_CUSTOMER, FACT_COLUMNS
 from starload.sinks.store import TableStore
 
@@ -42,7 +42,7 @@ def document_bucket(doc_type: str | F.Column = "doc_type", entry: str | F.Column
 
 def documents_with_origin(tables, keys: KeyMaps) -> DataFrame:
     """Facts of the given headers and lines, with document and arrival time."""
-    facts = document_fact_rows(lookup_document_keys(document_lines(tables), keys))
+    facts = document_fact_rows(keyed_document_lines(tables, keys))
     return facts.select(*FACT_COLUMNS, *ORIGIN_COLUMNS).withColumn("bucket", document_bucket())
 
 

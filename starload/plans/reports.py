@@ -19,7 +19,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.operators.concurrency import run_concurrently
+from starload.operators.concurrency import broadcast_if_small, run_concurrently
 from starload.operators.keys import quantile_groups
 from starload.plans.calendar import daily_rates
 from starload.plans.warehouse import Warehouse
@@ -41,7 +41,7 @@ def dated_facts(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
         "idTime", F.col("date").alias("fact_date"), F.col("year").alias("fact_year"),
         F.col("numberMonth").alias("fact_month"), F.col("quarter").alias("fact_quarter"),
     )
-    return facts.join(F.broadcast(cal), "idTime", "left")
+    return facts.join(broadcast_if_small(cal), "idTime", "left")
 
 
 # ---------------------------------------------------------------------------
@@ -592,7 +592,7 @@ def fx_effect_daily_vs_monthly(wh: Warehouse) -> DataFrame:
     per = f.groupBy(F.col("fact_year").alias("year"), F.col("fact_month").alias("numberMonth")).agg(
         F.sum("doctTotalFC").cast(SUM).alias("usd"), F.sum("docTotal").cast(SUM).alias("crc_daily")
     )
-    out = per.join(F.broadcast(month_avg), ["year", "numberMonth"], "left")
+    out = per.join(broadcast_if_small(month_avg), ["year", "numberMonth"], "left")
     crc_avg = F.col("usd").cast("double") * F.col("month_avg_rate")
     return out.select(
         "year", "numberMonth", "usd", "crc_daily", "month_avg_rate", crc_avg.alias("crc_month_avg"),

@@ -19,10 +19,9 @@ from starload.plans.facts import (
     KeyMaps,
     MonthlyLoad,
     document_fact_rows,
-    document_lines,
+    keyed_document_lines,
     document_rejects,
     flatten_feed,
-    lookup_document_keys,
     monthly_facts,
 )
 from starload.operators.concurrency import run_concurrently
@@ -102,7 +101,7 @@ def build_dimensions(tables, existing: dict[str, DataFrame] | None = None):
 def build_document_load(tables, time: DataFrame, customer: DataFrame, product: DataFrame, salesperson: DataFrame):
     """Looked-up document lines and their facts."""
     keys = KeyMaps.of(time, customer, product, salesperson)
-    looked_up = lookup_document_keys(document_lines(tables), keys)
+    looked_up = keyed_document_lines(tables, keys)
     return looked_up, document_fact_rows(looked_up)
 
 

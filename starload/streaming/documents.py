@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starload.operators.concurrency import broadcast_if_small
 from starload.plans.audits import late_documents
 from starload.plans.facts import KeyMaps, document_fact_rows, lookup_document_keys
 from starload.schemas import FACT_COLUMNS, SOURCE_SCHEMAS
@@ -92,7 +93,7 @@ def stream_daily_sales(
                 return
             days = rows.select("DocDate").distinct()
             log = spark.read.parquet(log_path).where(F.col("month").isin(months) & (F.col("batch") <= batch_id))
-            touched = log.join(F.broadcast(days), "DocDate", "left_semi")
+            touched = log.join(broadcast_if_small(days), "DocDate", "left_semi")
             daily = touched.groupBy(F.col("DocDate").alias("date")).agg(
                 F.coalesce(F.sum(F.col("sign") * F.col("Quantity") * F.col("Price")), F.lit(0)).cast("decimal(38,6)").alias("usd"),
                 F.count(F.lit(1)).alias("lines"),
