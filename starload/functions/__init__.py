@@ -7,12 +7,14 @@ from starload.functions.columns import (
     calendar_parts,
     first_missing,
     line_usd,
+    member_name,
     month_name,
     month_start,
     null_default,
     parse_plain_decimal,
     parse_rate,
     parse_sheet_date,
+    period_label,
     round_cents,
     to_colones,
     truncate_to_int,
@@ -21,5 +23,5 @@ from starload.functions.columns import (
 __all__ = [
     "PLAIN_DECIMAL", "SERIAL_EPOCH", "add_years", "calendar_parts", "first_missing", "line_usd",
     "month_name", "month_start", "null_default", "parse_plain_decimal", "parse_rate",
-    "parse_sheet_date", "round_cents", "to_colones", "truncate_to_int",
+    "parse_sheet_date", "round_cents", "to_colones", "truncate_to_int", "member_name", "period_label",
 ]

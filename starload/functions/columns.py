@@ -129,6 +129,16 @@ def to_colones(usd: Column | str, rate: Column | str) -> Column:
     return (_c(usd) * _c(rate)).cast(AMOUNT)
 
 
+def period_label(date: Column | str) -> Column:
+    """Year-month label of a date, such as ``2024-03``."""
+    return F.date_format(_c(date), "yyyy-MM")
+
+
+def member_name(code: Column | str, prefix: str = "Producto ") -> Column:
+    """Name given to a member created from a bare code, such as ``Producto N1``."""
+    return F.concat(F.lit(prefix), _c(code))
+
+
 def first_missing(checks: list[tuple[Column, str]]) -> Column:
     """The label of the first condition that holds, or NULL when none does."""
     expr = None
@@ -140,5 +150,5 @@ def first_missing(checks: list[tuple[Column, str]]) -> Column:
 __all__ = [
     "PLAIN_DECIMAL", "SERIAL_EPOCH", "null_default", "parse_plain_decimal", "parse_rate",
     "parse_sheet_date", "month_name", "calendar_parts", "month_start", "add_years",
-    "truncate_to_int", "round_cents", "line_usd", "to_colones", "first_missing",
+    "truncate_to_int", "round_cents", "line_usd", "to_colones", "first_missing", "period_label", "member_name",
 ]

@@ -108,3 +108,19 @@ def audit_foreign_keys(facts: DataFrame, dims: Mapping[str, DataFrame]) -> DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def split_on_nulls(df: DataFrame, required: Sequence[str], reason: str = "null") -> tuple[DataFrame, DataFrame]:
+    """Rows with every ``required`` column set, and the others with a reason.
+
+    The reason names the first missing column (``<reason>_<column>``). Pass
+    ``df.columns`` to reject a row with a NULL anywhere.
+    """
+    checks = None
+    for c in required:
+        cond = F.col(c).isNull()
+        label = F.lit(f"{reason}_{c}")
+        checks = F.when(cond, label) if checks is None else checks.when(cond, label)
+    tagged = df.withColumn("reject_reason", checks if checks is not None else F.lit(None).cast("string"))
+    valid = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    return valid, tagged.where(F.col("reject_reason").isNotNull())

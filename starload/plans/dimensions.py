@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.concurrency import broadcast_if_small
-from starload.functions import null_default, round_cents, truncate_to_int
+from starload.functions import member_name, null_default, round_cents, truncate_to_int
 from starload.operators.keys import append_members, merge_members
 from starload.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALESPERSON
 
@@ -152,7 +152,7 @@ def inferred_products(first_seen: DataFrame) -> DataFrame:
     """Product members for unknown items, from ``item, first_price`` rows."""
     return first_seen.select(
         F.col("item").alias("itemCode"),
-        F.concat(F.lit(INFERRED_PRODUCT_PREFIX), F.col("item")).alias("itemName"),
+        member_name(F.col("item"), INFERRED_PRODUCT_PREFIX).alias("itemName"),
         F.lit(INFERRED_BRAND).alias("brand"),
         F.lit(0).cast("int").alias("onHand"),
         F.col("first_price").alias("avgPrice"),

@@ -63,3 +63,21 @@ def test_cents_round_half_away_from_zero(spark):
 def test_cents_overflow_is_an_error(spark):
     with pytest.raises(ArithmeticException):
         one(spark, round_cents, Dec("100000000"), "decimal(19,6)")
+
+
+def test_labels(spark):
+    import datetime as dt
+
+    from starload.functions import member_name, period_label
+
+    df = spark.createDataFrame([(dt.date(2024, 3, 9), "N1")], "d date, c string")
+    assert tuple(df.select(period_label("d"), member_name("c")).first()) == ("2024-03", "Producto N1")
+
+
+def test_split_on_nulls(spark):
+    from starload.operators.quality import split_on_nulls
+
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (2, None)], "x int, y string")
+    valid, rejects = split_on_nulls(df, df.columns)
+    assert [tuple(r) for r in valid.collect()] == [(1, "a")]
+    assert sorted(r["reject_reason"] for r in rejects.collect()) == ["null_x", "null_y"]
