@@ -343,7 +343,7 @@ def duplicate_natural_keys(tables) -> DataFrame:
     """Natural keys that occur more than once where the loads expect one row per key.
 
     ``distinct_rows`` counts different whole rows among the repeats (1 means
-    exact copies); rows are compared by a hash of all their columns.
+    exact copies); whole rows are compared as structs of all their columns.
     """
     sheet = tables["rate_sheet"].where(F.col("sheet") == "Sheet1")
     sheet_date = parse_sheet_date(F.col("Fecha"))
@@ -358,7 +358,7 @@ def duplicate_natural_keys(tables) -> DataFrame:
     ]
     out = None
     for name, df, key in sources:
-        whole = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+        whole = F.struct(*[F.col(c) for c in df.columns])
         part = (
             df.select(key.alias("key_value"), whole.alias("_row"))
             .where(F.col("key_value").isNotNull())
@@ -420,6 +420,29 @@ def unknown_feed_items(tables) -> DataFrame:
     return unknown_items(parsed, tables["articles"].select(F.col("ItemCode").alias("code")))
 
 
+DUPLICATE_NATURAL_KEYS_SQL = WAREHOUSE_TABLES_SQL + """
+, k AS (
+  SELECT 'rate_sheet' AS source, strftime(p.date, '%Y-%m-%d') AS key_value, to_json(r) AS whole
+  FROM (SELECT *, (workbook, sheet, row_no, Fecha, TipoCambio_USD_CRC) AS r FROM rate_sheet WHERE sheet = 'Sheet1') s
+  JOIN rate_rows p ON p.workbook = s.workbook AND p.row_no = s.row_no
+  WHERE p.date IS NOT NULL
+  UNION ALL
+  SELECT 'warehouse_stock', concat_ws('|', ItemCode, WhsCode), to_json((ItemCode, WhsCode, AvgPrice, OnHand)) FROM warehouse_stock
+  UNION ALL
+  SELECT 'invoice_lines', concat_ws('|', CAST(DocEntry AS VARCHAR), CAST(LineNum AS VARCHAR)),
+         to_json((DocEntry, LineNum, ItemCode, Quantity, Price, LineTotal, WhsCode)) FROM invoice_lines
+  UNION ALL
+  SELECT 'credit_note_lines', concat_ws('|', CAST(DocEntry AS VARCHAR), CAST(LineNum AS VARCHAR)),
+         to_json((DocEntry, LineNum, ItemCode, Quantity, Price, LineTotal, WhsCode)) FROM credit_note_lines
+  UNION ALL
+  SELECT 'monthly_feed', trim(feed_file) || '|' || trim(anio) || '|' || trim(mes), to_json((feed_file, period_pos, anio, mes, ventas))
+  FROM monthly_feed WHERE anio IS NOT NULL AND mes IS NOT NULL
+)
+SELECT source, key_value, count(*) AS occurrences, count(DISTINCT whole) AS distinct_rows
+FROM k WHERE key_value IS NOT NULL GROUP BY source, key_value HAVING count(*) > 1
+"""
+
+
 UNKNOWN_FEED_ITEMS_SQL = WAREHOUSE_TABLES_SQL + """
 SELECT item, first_file, first_period_pos, first_sale_pos, first_price, entries FROM feed_unknown
 """
