@@ -160,3 +160,29 @@ def quantile_groups(df: DataFrame, order_by: Sequence[str | Column], groups: int
     else:
         group = F.when(k <= big, F.ceil(k / F.lit(q + 1))).otherwise(F.lit(r) + F.ceil((k - big) / F.lit(q)))
     return ranked.withColumn(out_col, group.cast("int")).drop("_rank")
+
+
+def top_k_per_group(
+    df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], k: int, rank_col: str = "rank",
+    buckets: int = 64, bucket_key: Sequence[str] | None = None,
+) -> DataFrame:
+    """The first ``k`` rows of every group in ``order_by`` order, numbered 1..k.
+
+    Two levels keep any single task small however large a group is: rows
+    are first ranked inside (group, hash bucket) and cut to ``k``, then the
+    survivors (at most ``buckets * k`` per group) are ranked per group. The
+    result is exact: a group's top ``k`` is always within the union of its
+    buckets' top ``k``. ``order_by`` must be a total order.
+    """
+    from pyspark.sql import Window
+
+    key = list(bucket_key or df.columns)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(buckets))
+    first = Window.partitionBy(*group_by, "_bucket").orderBy(*order_by)
+    local = df.withColumn("_bucket", bucket).withColumn("_local", F.row_number().over(first)).where(F.col("_local") <= k)
+    final = Window.partitionBy(*group_by).orderBy(*order_by)
+    return (
+        local.drop("_bucket", "_local")
+        .withColumn(rank_col, F.row_number().over(final).cast("int"))
+        .where(F.col(rank_col) <= k)
+    )

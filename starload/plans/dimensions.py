@@ -129,23 +129,40 @@ def build_dim_salesperson(salespeople: DataFrame, existing: DataFrame | None = N
     )
 
 
-def ensure_placeholder_customer(customers: DataFrame) -> DataFrame:
+def ensure_member(dim: DataFrame, natural: str, id_col: str, member: tuple, columns: list[str], schema: str) -> tuple[DataFrame, int]:
+    """Add one fixed member unless its natural key exists; return the
+    dimension and the member's key (the highest one if the key repeats).
+
+    One aggregation finds both the existing key and the current maximum, so
+    a placeholder costs one small job.
+    """
+    code = member[0]
+    found = dim.agg(
+        F.max(F.when(F.col(natural) == F.lit(code), F.col(id_col))).alias("_have"),
+        F.max(id_col).alias("_top"),
+    ).first()
+    if found["_have"] is not None:
+        return dim.select(*columns), int(found["_have"])
+    key = int(found["_top"] or 0) + 1
+    spark = dim.sparkSession
+    row = spark.createDataFrame([member], schema).select(F.lit(key).cast("bigint").alias(id_col), "*")
+    return dim.select(*columns).unionByName(row.select(*columns)), key
+
+
+def ensure_placeholder_customer(customers: DataFrame) -> tuple[DataFrame, int]:
     """Add the monthly feed's placeholder customer unless its code exists."""
-    spark = customers.sparkSession
-    row = spark.createDataFrame([PLACEHOLDER_CUSTOMER], "cardCode string, cardName string, cardType string, country string, zone string")
-    dim, _ = append_members(row, customers, ["cardCode"], "idCustomer", CUSTOMER_COLUMNS)
-    return dim
+    return ensure_member(
+        customers, "cardCode", "idCustomer", PLACEHOLDER_CUSTOMER, CUSTOMER_COLUMNS,
+        "cardCode string, cardName string, cardType string, country string, zone string",
+    )
 
 
-def ensure_placeholder_salesperson(salespeople: DataFrame) -> DataFrame:
+def ensure_placeholder_salesperson(salespeople: DataFrame) -> tuple[DataFrame, int]:
     """Add the placeholder salesperson (next free key) unless its code exists."""
-    spark = salespeople.sparkSession
-    row = spark.createDataFrame(
-        [(PLACEHOLDER_SALESPERSON[0], PLACEHOLDER_SALESPERSON[1], None, None)],
-        "slpCode int, slpName string, active string, gestor string",
+    return ensure_member(
+        salespeople, "slpCode", "idSalesPerson", (PLACEHOLDER_SALESPERSON[0], PLACEHOLDER_SALESPERSON[1], None, None),
+        SALESPERSON_COLUMNS, "slpCode int, slpName string, active string, gestor string",
     )
-    dim, _ = append_members(row, salespeople, ["slpCode"], "idSalesPerson", SALESPERSON_COLUMNS)
-    return dim
 
 
 def inferred_products(first_seen: DataFrame) -> DataFrame:

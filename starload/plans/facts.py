@@ -19,8 +19,6 @@ from starload.operators.concurrency import broadcast_if_small, run_concurrently
 from starload.operators.keys import key_map
 from starload.plans.calendar import daily_rates, month_rate_table
 from starload.plans.dimensions import (
-    PLACEHOLDER_CUSTOMER,
-    PLACEHOLDER_SALESPERSON,
     add_inferred_products,
     ensure_placeholder_customer,
     ensure_placeholder_salesperson,
@@ -253,17 +251,11 @@ def monthly_facts(
     codes = product.select(F.col("itemCode").alias("code"))
     first_seen = unknown_items(parsed, codes)
 
-    def customers():
-        dim = ensure_placeholder_customer(customer)
-        return dim, dim.where(F.col("cardCode") == PLACEHOLDER_CUSTOMER[0]).agg(F.max("idCustomer")).first()[0]
-
-    def salespeople():
-        dim = ensure_placeholder_salesperson(salesperson)
-        return dim, dim.where(F.col("slpCode") == PLACEHOLDER_SALESPERSON[0]).agg(F.max("idSalesPerson")).first()[0]
-
     # The three dimension extensions are independent jobs; run them side by side.
     (customer, placeholder_customer), (salesperson, placeholder_salesperson), (product, added) = run_concurrently(
-        customers, salespeople, lambda: add_inferred_products(product, first_seen.select("item", "first_price"))
+        lambda: ensure_placeholder_customer(customer),
+        lambda: ensure_placeholder_salesperson(salesperson),
+        lambda: add_inferred_products(product, first_seen.select("item", "first_price")),
     )
 
     months = month_rate_table(time).select(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.concurrency import broadcast_if_small, run_concurrently
-from starload.operators.keys import quantile_groups
+from starload.operators.keys import quantile_groups, top_k_per_group
 from starload.plans.calendar import daily_rates
 from starload.plans.warehouse import Warehouse
 
@@ -171,8 +171,8 @@ def top_products_per_month(wh: Warehouse, top: int = 10) -> DataFrame:
         .agg(F.sum("doctTotalFC").cast(SUM).alias("net_usd"))
         .where(F.col("net_usd").isNotNull())
     )
-    w = Window.partitionBy("year", "numberMonth").orderBy(F.col("net_usd").desc(), F.col("idProduct").asc())
-    ranked = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    order = [F.col("net_usd").desc(), F.col("idProduct").asc()]
+    ranked = top_k_per_group(per, ["year", "numberMonth"], order, top, bucket_key=["idProduct"])
     prod = wh.product.select("idProduct", "itemCode")
     return ranked.join(prod, "idProduct", "left").select(
         "year", "numberMonth", F.col("rank").cast("int").alias("rank"), "idProduct", "itemCode", "net_usd"
@@ -201,9 +201,11 @@ def top_customers_per_year(wh: Warehouse, top: int = 5) -> DataFrame:
     )
     cust = wh.customer.select("idCustomer", "cardCode")
     per = per.join(cust, "idCustomer", "left")
-    year_total = F.sum("net_crc").over(Window.partitionBy("year"))
-    w = Window.partitionBy("year").orderBy(F.col("net_crc").desc(), F.col("cardCode").asc())
-    ranked = per.withColumn("_total", year_total).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    # The year total is an aggregation joined back, not a window over every
+    # customer of the year; the ranking is a two-level top-k.
+    totals = per.groupBy("year").agg(F.sum("net_crc").alias("_total"))
+    order = [F.col("net_crc").desc(), F.col("cardCode").asc()]
+    ranked = top_k_per_group(per, ["year"], order, top, bucket_key=["idCustomer"]).join(broadcast_if_small(totals), "year")
     return ranked.select(
         "year", F.col("rank").cast("int").alias("rank"), "idCustomer", "cardCode", "net_crc",
         (F.col("net_crc").cast("double") / F.col("_total").cast("double")).alias("share"),

@@ -42,3 +42,15 @@ def test_quantile_groups_match_ntile(spark, n):
     got = {r["id"]: r["g"] for r in quantile_groups(df, ["v", "id"], 5, "g").collect()}
     ref = {r["id"]: r["g"] for r in df.withColumn("g", F.ntile(5).over(Window.orderBy("v", "id"))).collect()}
     assert got == ref
+
+
+def test_top_k_per_group_matches_a_plain_window(spark):
+    from starload.operators.keys import top_k_per_group
+
+    rows = [(g, i, (i * 7919) % 101) for g in range(3) for i in range(300)]
+    df = spark.createDataFrame(rows, "g int, id int, v int")
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], order, 5, buckets=7, bucket_key=["id"]).collect())
+    w = Window.partitionBy("g").orderBy(*order)
+    ref = sorted(tuple(r) for r in df.withColumn("rank", F.row_number().over(w)).where("rank <= 5").collect())
+    assert got == ref
