@@ -1,7 +1,7 @@
 """Compare Spark results with DuckDB over the same Parquet tables.
 
 Every Parquet file of a data folder becomes a DuckDB view named after the
-file, so reference SQL reads the tables by their own names.
+file, so plain SQL reads the tables by their own names.
 """
 
 from __future__ import annotations
