@@ -75,10 +75,17 @@ def stream_monthly_feed_files(
         ]
         load = monthly_facts(entries, *dims)
         load.facts.drop("month").write.mode("overwrite").parquet(f"{out_path}/facts/batch={batch_id:09d}")
-        load.rejects.write.mode("overwrite").parquet(f"{out_path}/rejects/batch={batch_id:09d}")
+        # Rejects are kept per feed file, so each file's set-aside rows can be found and replayed.
+        per_file = load.rejects.withColumn("feed_file", F.substring_index(F.col("ref"), ":", 1))
+        per_file.write.mode("overwrite").partitionBy("feed_file").parquet(f"{out_path}/rejects/batch={batch_id:09d}")
         store.replace("DIM_Customer", load.customer, schema=DIM_CUSTOMER)
         store.replace("DIM_SalesPerson", load.salesperson, schema=DIM_SALESPERSON)
         store.replace("DIM_Product", load.product, schema=DIM_PRODUCT)
 
     _run(docs.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     return spark.read.parquet(f"{out_path}/facts").drop("batch")
+
+
+def stream_feed_rejects(spark: SparkSession, out_path: str) -> DataFrame:
+    """Rows the feed stream set aside, with the file each came from."""
+    return spark.read.option("recursiveFileLookup", "false").parquet(f"{out_path}/rejects").drop("batch")

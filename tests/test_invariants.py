@@ -89,3 +89,20 @@ def test_table_counts_after_a_run(spark):
     load_warehouse(spark, tables(spark), store)
     counts = dict(tuple(r) for r in table_counts(spark, store).collect())
     assert counts == {"DIM_Time": 4, "DIM_Customer": 4, "DIM_Product": 5, "DIM_SalesPerson": 3, "FACT_Sales": 8, "rejects": 8}
+
+
+def test_run_log_counts_each_load(spark):
+    from starload.plans.runner import run_log
+
+    store = TableStore(spark, tempfile.mkdtemp())
+    load_warehouse(spark, tables(spark), store, run_id="run-a")
+    got = {r["load"]: (r["rows_read"], r["rows_written"], r["rows_rejected"], r["rows_skipped"], r["rows_filtered"])
+           for r in run_log(store, "run-a").collect()}
+    assert got == {
+        "load_dim_time": (6, 4, 2, 0, 0),
+        "load_dim_customer": (5, 3, 0, 0, 2),
+        "load_dim_product": (3, 3, 0, 0, 0),
+        "load_dim_salesperson": (3, 2, 0, 0, 1),
+        "load_fact_documents": (9, 5, 4, 0, 0),
+        "load_fact_monthly": (5, 3, 1, 1, 0),
+    }
