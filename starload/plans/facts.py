@@ -112,23 +112,23 @@ def keyed_document_lines(tables, keys: KeyMaps) -> DataFrame:
     the header-line join; only the product key is looked up per line. The
     result equals :func:`lookup_document_keys` over :func:`document_lines`.
     """
-    sp = broadcast_if_small(keys.salesperson)
-    cal = broadcast_if_small(keys.time)
-    parts = []
+    heads, lines = None, None
     for doc_type, h, ln, sign in DOCUMENT_TYPES:
-        heads = (
-            tables[h].select("DocEntry", "DocDate", "CreateTs", "CardCode", "SlpCode")
-            .join(keys.customer, "CardCode", "left")
-            .join(sp, "SlpCode", "left")
-            .join(cal, "DocDate", "left")
+        hd = tables[h].select(
+            F.lit(doc_type).alias("doc_type"), F.lit(sign).alias("sign"),
+            "DocEntry", "DocDate", "CreateTs", "CardCode", "SlpCode",
         )
-        lines = tables[ln].select("DocEntry", "LineNum", "ItemCode", "WhsCode", "Quantity", "Price")
-        parts.append(
-            lines.join(heads, "DocEntry", "inner").select(
-                F.lit(doc_type).alias("doc_type"), F.lit(sign).alias("sign"), "*"
-            )
+        li = tables[ln].select(
+            F.lit(doc_type).alias("doc_type"), "DocEntry", "LineNum", "ItemCode", "WhsCode", "Quantity", "Price"
         )
-    joined = parts[0].unionByName(parts[1])
+        heads = hd if heads is None else heads.unionByName(hd)
+        lines = li if lines is None else lines.unionByName(li)
+    keyed_heads = (
+        heads.join(keys.customer, "CardCode", "left")
+        .join(broadcast_if_small(keys.salesperson), "SlpCode", "left")
+        .join(broadcast_if_small(keys.time), "DocDate", "left")
+    )
+    joined = lines.join(keyed_heads, ["doc_type", "DocEntry"], "inner")
     return joined.join(keys.product, "ItemCode", "left").withColumn("reason", _reason())
 
 
