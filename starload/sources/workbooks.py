@@ -131,6 +131,6 @@ def read_rate_workbooks(spark: SparkSession, path: str, sheet_name: str = "Sheet
     """Read every workbook under ``path`` into text rows of the named sheet."""
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select("path", "content")
-    # One workbook per Arrow batch keeps memory per task bounded by one file.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    # A binaryFile partition holds at most spark.sql.files.maxPartitionBytes of
+    # file content, which bounds what one task decodes at a time.
     return files.mapInPandas(_decode_batches(sheet_name), OUTPUT_SCHEMA)
