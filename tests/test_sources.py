@@ -87,3 +87,19 @@ def test_workbook_without_rate_column_fails_naming_both(spark):
 def test_read_table_by_name(spark, data_dir):
     df = read_table(spark, os.path.join(data_dir, "sf0.001"), "zones")
     assert df.where(F.col("Code").isNull()).count() == 0
+
+
+def test_schema_report_statuses_and_failure(spark, data_dir):
+    from starload.operators.quality import SchemaValidationError
+    from starload.plans.run_reports import validate_source_schemas
+    from starload.sources.tables import read_raw_tables
+
+    raw = read_raw_tables(spark, os.path.join(data_dir, "sf0.001"))
+    ok = validate_source_schemas(spark, raw)
+    assert {r["status"] for r in ok.collect()} == {"ok"}
+    raw["zones"] = spark.createDataFrame([(1, "x")], "Code int, Label string")
+    report = validate_source_schemas(spark, raw, fail=False)
+    got = {(r["column"], r["status"], r["found_type"]) for r in report.where("table = 'zones'").collect()}
+    assert got == {("Code", "type_mismatch", "int"), ("Name", "missing", None), ("Label", "extra", "string")}
+    with pytest.raises(SchemaValidationError, match="zones.Name missing"):
+        validate_source_schemas(spark, raw)
