@@ -151,7 +151,7 @@ def quantile_groups(df: DataFrame, order_by: Sequence[str | Column], groups: int
     :func:`number_rows`, so no single task has to sort every row.
     """
     ranked = number_rows(df, order_by, "_rank")
-    total = ranked.count()
+    total = ranked.agg(F.max("_rank")).first()[0] or 0
     q, r = divmod(total, groups)
     k = F.col("_rank")
     big = F.lit(r * (q + 1))
