@@ -52,9 +52,15 @@ def read_feed_documents(spark: SparkSession, path: str, pattern: str = "*.json")
     return raw.select(F.col("_metadata.file_name").alias("feed_file"), "value")
 
 
-def read_monthly_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Feed folder to period rows (``feed_file, period_pos, anio, mes, ventas``)."""
-    return parse_documents(read_feed_documents(spark, path))
+def read_monthly_feed(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Feed folder to period rows (``feed_file, period_pos, anio, mes, ventas``).
+
+    A document is parsed by one task, but its periods are then hash-spread
+    over tasks (``spread``), so one very large file does not also make every
+    later step of its sales run in a single task.
+    """
+    periods = parse_documents(read_feed_documents(spark, path))
+    return periods.repartition("feed_file", "period_pos") if spread else periods
 
 
 def flatten_periods(periods: DataFrame) -> DataFrame:
