@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators.concurrency import run_concurrently
 from starload.operators.keys import key_map
 from starload.operators.quality import audit_foreign_keys, schema_report
 from starload.plans.calendar import daily_rates
@@ -47,15 +48,22 @@ def load_run_counts(tables, wh: Warehouse) -> DataFrame:
         F.count(F.when(F.col("reason") != "no_month", 1)).alias("rejected"),
         F.count(F.when(F.col("reason") == "no_month", 1)).alias("skipped"),
     )
+    frames = [
+        wh.rate_rows, wh.time, tables["partners"], wh.source_customer, tables["articles"], wh.source_product,
+        tables["salespeople"], wh.source_salesperson, wh.lines, wh.document_facts, wh.monthly.entries, wh.monthly.facts,
+    ]
+    # Independent counts, submitted together.
+    n = run_concurrently(*[(lambda f=f: f.count()) for f in frames], lambda: by_feed.collect())
+    feed_rows = n.pop()
     counts = {
-        "load_dim_time": (wh.rate_rows.count(), wh.time.count(), "rates"),
-        "load_dim_customer": (tables["partners"].count(), wh.source_customer.count(), None),
-        "load_dim_product": (tables["articles"].count(), wh.source_product.count(), None),
-        "load_dim_salesperson": (tables["salespeople"].count(), wh.source_salesperson.count(), None),
-        "load_fact_documents": (wh.lines.count(), wh.document_facts.count(), "documents"),
-        "load_fact_monthly": (wh.monthly.entries.count(), wh.monthly.facts.count(), "monthly"),
+        "load_dim_time": (n[0], n[1], "rates"),
+        "load_dim_customer": (n[2], n[3], None),
+        "load_dim_product": (n[4], n[5], None),
+        "load_dim_salesperson": (n[6], n[7], None),
+        "load_fact_documents": (n[8], n[9], "documents"),
+        "load_fact_monthly": (n[10], n[11], "monthly"),
     }
-    feed_counts = {r["feed"]: (r["rejected"], r["skipped"]) for r in by_feed.collect()}
+    feed_counts = {r["feed"]: (r["rejected"], r["skipped"]) for r in feed_rows}
     rows = []
     for load in LOADS:
         read, written, feed = counts[load]
