@@ -83,7 +83,7 @@ def mix_sources(
     )
     placed = sized.join(sources, "queue").withColumn(
         "bucket", F.pmod(F.col("draw"), F.ceil(F.sqrt("documents")).cast("bigint"))
-    )
+    ).repartition("queue", "bucket")
     before = placed.groupBy("queue", "bucket").agg(F.sum("size").alias("words")).select(
         "queue", "bucket",
         (F.sum("words").over(Window.partitionBy("queue").orderBy("bucket")) - F.col("words")).alias("before"),
