@@ -9,8 +9,8 @@ only after their full shingle sets are compared.
 Work per document stays small in large groups of copies. Equal sets count as
 one. In each table all members are first compared with one central member
 only; what is linked by then need not be compared again. Pairs that remain
-are compared unless their counts of shared shingles already rule a link out,
-so no link between candidates is lost.
+are compared unless a small parity sketch of their sets already rules a link
+out, so no link between candidates is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from starload.llm.word_hashes import mix, shingle_sets
 from starload.session import ensure_checkpoint_dir, ship_package
 
 GROUP = 3  # minhashes in a group; a table key holds two groups
+SKETCH = 16  # 64-bit numbers in a parity sketch
 
 
 def groups_needed(similarity: float, missed: float = 1e-4) -> int:
@@ -77,42 +78,54 @@ def sign_documents(docs: DataFrame, size: int, groups: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {id_type}, n bigint, node binary, first array<bigint>, second array<bigint>")
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1024 buckets, whether it holds an odd number of the set's shingles.
+
+    Every shingle that only one of two sets has flips one bit, so the bits in
+    which two sketches differ never outnumber the shingles in which the sets do.
+    """
+    odd = np.bincount(shingles >> np.uint64(54), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def read_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``node, shingles`` of every text in the second column."""
+    """``node, n, sketch, shingles`` of every text in the second column."""
     ship_package(docs.sparkSession)
+    lists = pa.list_(pa.int64())
 
     def run(batches):
         for part in slices(batches, 1, 1 << 20):
             sets = shingle_sets(part.column(1).to_pylist(), size)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_digest, sets), pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["node", "shingles"],
+                [pa.array(map(_digest, sets), pa.binary()), pa.array(map(len, sets), pa.int64()),
+                 pa.array(map(parity_sketch, sets), lists), pa.array([s.view(np.int64) for s in sets], lists)],
+                names=["node", "n", "sketch", "shingles"],
             )
 
-    return docs.mapInArrow(run, "node binary, shingles array<bigint>")
+    return docs.mapInArrow(run, "node binary, n bigint, sketch array<bigint>, shingles array<bigint>")
 
 
 def _table_entries(signed: DataFrame) -> DataFrame:
-    """``key, node, n, support`` for each table in which a set can meet another one.
+    """``key, node, support`` for each table in which a set can meet another one.
 
     A pair meets in a table only if it shares a group of each collection, so
     groups that one set alone has are left out first. ``support`` tells how
     many sets share the groups of this one: the highest is the most central.
     """
-    nodes = signed.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("first").alias("first"), F.first("second").alias("second"))
+    nodes = signed.where("n > 0").groupBy("node").agg(F.first("first").alias("first"), F.first("second").alias("second"))
 
     def groups(side: str) -> Column:
-        return F.transform(side, lambda group: F.struct(F.lit(side).alias("side"), group.alias("group")))
+        return F.transform(side, lambda group: F.struct(F.lit(side == "first").alias("first"), group.alias("group")))
 
-    held = nodes.select("node", "n", F.explode(F.concat(groups("first"), groups("second"))).alias("x")).select("node", "n", "x.*").checkpoint()
+    held = nodes.select("node", F.explode(F.concat(groups("first"), groups("second"))).alias("x")).select("node", "x.*").checkpoint()
     shared = held.groupBy("group").agg(F.count("*").alias("sets")).where("sets > 1")
     met = held.join(shared, "group").groupBy("node").agg(
-        F.first("n").alias("n"), F.sum("sets").alias("support"),
-        F.collect_list(F.when(F.col("side") == "first", F.col("group"))).alias("first"),
-        F.collect_list(F.when(F.col("side") == "second", F.col("group"))).alias("second"),
+        F.sum("sets").alias("support"),
+        F.collect_list(F.when(F.col("first"), F.col("group"))).alias("first"),
+        F.collect_list(F.when(~F.col("first"), F.col("group"))).alias("second"),
     )
     keys = F.flatten(F.transform("first", lambda a: F.transform("second", lambda b: F.xxhash64(a, b))))
-    return met.select("node", "n", "support", F.explode(keys).alias("key"))
+    return met.select("node", "support", F.explode(keys).alias("key"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -122,11 +135,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
         .select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), F.size(F.array_intersect("of_a", "of_b")).alias("common"))
     )
-    return both.where(_enough(F.col("common"), F.col("n_a"), F.col("n_b"), similarity)).select("a", "b")
-
-
-def _enough(common: Column, n_a: Column, n_b: Column, similarity: int) -> Column:
-    return 100 * common >= similarity * (n_a + n_b - common)
+    return both.where(100 * F.col("common") >= similarity * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
 def near_duplicates(
@@ -172,23 +181,22 @@ def near_duplicates(
 def _open_pairs(met: DataFrame, roots: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Pairs that meet in a table, are not yet in one component, and may still be linked.
 
-    Only shingles that another set also has can be common. Their number bounds
-    the overlap of a pair, so sets full of words of their own drop out here.
+    The bits in which their sketches differ bound how much two sets overlap.
     """
     labelled = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_entries = labelled.join(several.select("key"), "key", "left_semi").select("key", "node", "n", "root", "center").checkpoint()
-    held = sets.join(open_entries.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-    common = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").select("shingle")
-    bounds = held.join(common, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
-    # A set that shares too little for any partner is out before sets are paired.
-    able = open_entries.join(bounds, "node").where(100 * F.col("shared") >= similarity * F.col("n"))
-    left, right = (able.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "root", "center", "shared")]) for s in "ab")
-    most = F.least("shared_a", "shared_b")
+    entries = (
+        labelled.join(several.select("key"), "key", "left_semi").select("key", "node", "root", "center")
+        .join(sets.select("node", "n", "sketch"), "node").checkpoint()
+    )
+    left, right = (entries.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "root", "center", "sketch")]) for s in "ab")
+    differ = sum(
+        (F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH)), F.lit(0)
+    )
     return (
         left.join(right, "key")
         .where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")))
         .where((F.col("node_a") != F.col("center_a")) & (F.col("node_b") != F.col("center_a")))
-        .where(_enough(most, F.col("n_a"), F.col("n_b"), similarity))
+        .where((100 + similarity) * differ <= (100 - similarity) * (F.col("n_a") + F.col("n_b")))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     )
