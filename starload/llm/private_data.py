@@ -47,7 +47,17 @@ PATTERNS = {
     "given": rf"\b(?:{_GIVEN})(?= {_NAME})",
     "family": rf"(?<=\b(?:{_GIVEN}|(?:{TITLES.replace(' ', '|')})[.]?) ){_NAME}",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+
+
+def _first_of(*kinds: str) -> str:
+    return "(?:" + "|".join(PATTERNS[k] for k in kinds) + ")"
+
+
+# Tried only where a word or number begins, and only what can begin with that character.
+ANY = (
+    rf"(?<![\p{{L}}\p{{N}}_])(?:(?=[0-9+(]){_first_of('ip', 'ssn', 'card', 'phone')}|(?=[A-Z]){_first_of('account')}"
+    rf"|(?=\p{{Lu}}){_first_of('given', 'family')}|{_first_of('mail')}|(?<=[=:][ ]{{0,2}}[\"']{{0,1}}|(?=AKIA|gh|sk-)){_first_of('secret')})"
+)
 
 
 def _kind(value: Column) -> Column:
