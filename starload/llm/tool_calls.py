@@ -54,7 +54,7 @@ def order_calls(calls: DataFrame, max_rounds: int = 20) -> DataFrame:
     the rounds follow the longest chain of calls written in the wrong order,
     not the conversation's length. Calls that have not settled after
     ``max_rounds`` rounds need each other in a circle (or form such a chain of
-    that length); they have ``ordered`` false. Calls needed but absent, and a
+    that length), or need one that does; they have ``ordered`` false. Calls needed but absent, and a
     call that needs itself, are ignored.
     """
     own = F.struct(F.col("turn").alias("place"), F.lit(0).alias("step"))
@@ -76,7 +76,16 @@ def order_calls(calls: DataFrame, max_rounds: int = 20) -> DataFrame:
         ).checkpoint()
         if nodes.where("moved").isEmpty():
             break
-    return nodes.select(*KEY, "at.place", "at.step", (~F.col("moved")).alias("ordered"))
+    # What needs an unsettled call is unsettled too; this also goes all the way round a circle.
+    stuck, known = nodes.where("moved").select(*KEY).checkpoint(), 0
+    while (size := stuck.count()) > known:
+        known = size
+        led = edges.join(stuck.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left_semi").select(*KEY)
+        stuck = stuck.unionByName(led).distinct().checkpoint()
+    placed = nodes.select(*KEY, "at.place", "at.step")
+    return placed.join(stuck.withColumn("stuck", F.lit(True)), KEY, "left").select(
+        *KEY, "place", "step", F.col("stuck").isNull().alias("ordered")
+    )
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
