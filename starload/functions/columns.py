@@ -24,6 +24,7 @@ MONTH_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 DAY_SERIAL = r"^[0-9]+$"
 # Day zero of workbook day serials (the 1900 date system as stored).
 SERIAL_EPOCH = "1899-12-30"
+LAST_SERIAL = 2_958_465  # 9999-12-31
 
 
 def _c(col: Column | str) -> Column:
@@ -61,14 +62,15 @@ def parse_sheet_date(col: Column | str, day_first: bool = False) -> Column:
     serial counted from 1899-12-30. Impossible dates give NULL.
     """
     text = F.trim(_c(col))
+    serial = text.try_cast("int")
     slash_format = "d/M/yyyy" if day_first else "M/d/yyyy"
     return (
         F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
         .when(text.rlike(ISO_DATE_TIME), F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))))
         .when(text.rlike(MONTH_FIRST_DATE), F.try_to_date(text, slash_format))
         .when(
-            text.rlike(DAY_SERIAL) & (F.length(text) <= 7),
-            F.date_add(F.lit(SERIAL_EPOCH).cast("date"), text.try_cast("int")),
+            text.rlike(DAY_SERIAL) & (serial <= LAST_SERIAL),
+            F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial),
         )
     )
 

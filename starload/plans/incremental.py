@@ -67,7 +67,7 @@ def merge_document_batch(tables, keys: KeyMaps, store: TableStore, buckets: int
         old = old.withColumn("bucket", F.col("bucket").cast("int"))
         kept = old.join(batch_docs.drop("bucket"), ["doc_type", "DocEntry"], "left_anti")
         new_facts = kept.select(*new_facts.columns).unionByName(new_facts)
-    store.replace_partitions(DOCUMENT_FACTS, new_facts, "bucket")
+    store.replace_partitions(DOCUMENT_FACTS, new_facts, "bucket", names)
     return touched
 
 

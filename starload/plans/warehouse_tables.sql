@@ -15,7 +15,7 @@ rate_rows AS (
         WHEN regexp_matches(f, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(f, '%Y-%m-%d') AS DATE)
         WHEN regexp_matches(f, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') THEN CAST(try_strptime(f, '%Y-%m-%d %H:%M:%S') AS DATE)
         WHEN regexp_matches(f, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN CAST(try_strptime(f, '%m/%d/%Y') AS DATE)
-        WHEN regexp_matches(f, '^[0-9]+$') AND length(f) <= 7 THEN CAST(DATE '1899-12-30' + CAST(f AS INTEGER) AS DATE)
+        WHEN regexp_matches(f, '^[0-9]+$') AND TRY_CAST(f AS INTEGER) <= 2958465 THEN CAST(DATE '1899-12-30' + TRY_CAST(f AS INTEGER) AS DATE)
       END AS date,
       CASE WHEN regexp_matches(r, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') THEN TRY_CAST(r AS DECIMAL(19,6)) END AS tipoCambio
     FROM sheet_cells

@@ -103,14 +103,19 @@ class TableStore:
         return self.spark.read.parquet(f"{self._table_dir(name, partition)}/{versions[-1]}")
 
     # -- tables rewritten a few partitions at a time ---------------------------
-    def replace_partitions(self, name: str, df: DataFrame, column: str) -> str:
-        """One job writes a new version holding only the partitions in ``df``.
+    def replace_partitions(self, name: str, df: DataFrame, column: str, touched: Iterable[str] = ()) -> str:
+        """One job writes a new version of the partitions in ``df`` and in ``touched``.
 
-        Partitions absent from ``df`` keep their latest earlier version, so a
-        batch that touches a few partitions rewrites only those.
+        Other partitions keep their latest earlier version, so a batch that
+        touches a few partitions rewrites only those. A partition named in
+        ``touched`` (``column=value``) that ``df`` has no rows for is empty
+        from now on.
         """
         path = f"{self._table_dir(name)}/{self._next_version(name, None)}"
-        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        for partition in touched:
+            self._fs.mkdirs(self._Path(f"{path}/{partition}"))
+        # The folder is this call's own; it becomes visible when Spark commits it.
+        df.write.mode("append").partitionBy(column).parquet(path)
         return path
 
     def partition_paths(self, name: str) -> dict[str, str]:
@@ -133,7 +138,7 @@ class TableStore:
         from pyspark.sql import functions as F
 
         paths = self.partition_paths(name)
-        chosen = [(k, p) for k, p in sorted(paths.items()) if only is None or k in only]
+        chosen = [(k, p) for k, p in sorted(paths.items()) if (only is None or k in only) and self._list(p)]
         if not chosen:
             return None
         column = chosen[0][0].split("=", 1)[0]

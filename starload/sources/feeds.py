@@ -28,19 +28,19 @@ DOCUMENT = T.ArrayType(PERIOD, True)
 FLAT_COLUMNS = ["feed_file", "period_pos", "sale_pos", "anio", "mes", "item", "cantidad", "precio"]
 
 
-class MalformedFeed(ValueError):
-    """A feed document is not a JSON array of period objects."""
-
-
 def parse_documents(docs: DataFrame) -> DataFrame:
     """``feed_file, value`` (document text) to one row per period.
 
     Output: ``feed_file, period_pos, anio, mes, ventas`` — the shape of a
-    landed feed table. A document that is not valid JSON fails the job.
+    landed feed table. A document must be exactly one JSON array: invalid
+    JSON, a blank document, or anything after the array fails the job.
     """
-    parsed = docs.select("feed_file", F.from_json("value", DOCUMENT, {"mode": "FAILFAST"}).alias("periods"))
-    checked = parsed
-    return checked.select("feed_file", F.posexplode("periods").alias("period_pos", "p")).select(
+    # Read as a list of documents, text after the first array cannot go unseen.
+    read = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(DOCUMENT, True), {"mode": "FAILFAST"})
+    said = F.concat(F.lit("feed document is not one JSON array: "), "feed_file")
+    one = F.when((F.size("found") == 1) & F.get("found", F.lit(0)).isNotNull(), F.get("found", F.lit(0)))
+    parsed = docs.select("feed_file", read.alias("found")).select("feed_file", one.otherwise(F.raise_error(said)).alias("periods"))
+    return parsed.select("feed_file", F.posexplode("periods").alias("period_pos", "p")).select(
         "feed_file", F.col("period_pos").cast("int").alias("period_pos"),
         F.col("p.anio").alias("anio"), F.col("p.mes").alias("mes"), F.col("p.ventas").alias("ventas"),
     )

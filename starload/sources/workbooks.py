@@ -104,7 +104,9 @@ def decode_rate_workbook(name: str, content: bytes, sheet_name: str = "Sheet1")
     """Rows ``(workbook, row_no, Fecha, TipoCambio_USD_CRC)`` of one workbook."""
     rows = sheet_rows(content, sheet_name)
     if not rows:
-        return []
+        raise WorkbookHeaderError(
+            f"{name}: no sheet {sheet_name!r} with the columns 'Fecha' and 'TipoCambio_USD_CRC'"
+        )
     header = {}
     for idx, text in rows[0][1].items():
         if text is not None:

@@ -103,3 +103,34 @@ def test_schema_report_statuses_and_failure(spark, data_dir):
     assert got == {("Code", "type_mismatch", "int"), ("Name", "missing", None), ("Label", "extra", "string")}
     with pytest.raises(SchemaValidationError, match="zones.Name missing"):
         validate_source_schemas(spark, raw)
+
+
+@pytest.mark.parametrize("text", ['[{"anio":"2024"}] [{"anio":"2025"}]', '[{"anio":"2024"}] rest', "  ", "null"])
+def test_feed_document_must_be_one_array(spark, text):
+    docs = spark.createDataFrame([("made-up.json", text)], "feed_file string, value string")
+    with pytest.raises(Exception):
+        parse_documents(docs).collect()
+
+
+def test_workbook_without_the_sheet_fails(spark):
+    folder = tempfile.mkdtemp()
+    _write(folder, "renamed.xlsx", workbook({"Rates": [(1, ["Fecha", "TipoCambio_USD_CRC"]), (2, ["2024-01-02", "1"])]}))
+    with pytest.raises(Exception, match="Fecha.*TipoCambio_USD_CRC"):
+        read_rate_workbooks(spark, folder).collect()
+
+
+def test_emptied_partition_reads_as_empty(spark):
+    from starload.sinks.store import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp())
+    rows = spark.createDataFrame([(1, 10), (2, 20)], "bucket int, x int")
+    store.replace_partitions("t", rows, "bucket")
+    store.replace_partitions("t", rows.where("x < 0"), "bucket", ["bucket=1"])
+    assert [r.x for r in store.read_partitions("t").collect()] == [20]
+
+
+def test_day_serials_may_be_padded(spark):
+    from starload.functions.columns import parse_sheet_date
+
+    rows = spark.createDataFrame([("45293",), ("000045293",), ("99999999999",)], "d string").select(parse_sheet_date("d").alias("d"))
+    assert [str(r.d) for r in rows.collect()] == ["2024-01-02", "2024-01-02", "None"]
