@@ -76,7 +76,9 @@ def learn_languages(
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("entry"))
         .groupBy("lang", "entry").agg(F.count("*").alias("n"))
     )
-    places = words.select("lang", "n", F.concat(F.lit("^"), "entry", F.lit("$")).alias("word")).select(
+    # A small table of words makes many n-grams: spread it over all cores first.
+    spread = words.repartition(docs.sparkSession.sparkContext.defaultParallelism, "entry")
+    places = spread.select("lang", "n", F.concat(F.lit("^"), "entry", F.lit("$")).alias("word")).select(
         "lang", "n", "word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("at")
     )
     grams = [
@@ -136,8 +138,9 @@ class PartScores:
         if len(self.rows) > self.limit:
             self.clear()
         rows, parts = self.rows, (text or "").split()
-        for part in {*parts} - rows.keys():
-            rows[part] = self.row(part)
+        for part in parts:
+            if part not in rows:
+                rows[part] = self.row(part)
         at = np.fromiter(map(rows.__getitem__, parts), np.int64, len(parts))
         if not self.model.languages or not at.any():
             return UNDETERMINED, 0.0
