@@ -112,22 +112,35 @@ def _table_entries(signed: DataFrame) -> DataFrame:
     groups that one set alone has are left out first. ``support`` tells how
     many sets share the groups of this one: the highest is the most central.
     """
-    nodes = signed.where("n > 0").groupBy("node").agg(F.first("first").alias("first"), F.first("second").alias("second"))
+    nodes = signed.where("n > 0").groupBy("node").agg(F.first("first").alias("first"), F.first("second").alias("second")).checkpoint()
 
     def groups(side: str) -> Column:
         return F.transform(side, lambda group: F.struct(F.lit(side == "first").alias("first"), group.alias("group")))
 
-    held = nodes.select("node", F.explode(F.concat(groups("first"), groups("second"))).alias("x")).select("node", "x.*").checkpoint()
+    held = nodes.select("node", F.explode(F.concat(groups("first"), groups("second"))).alias("x")).select("node", "x.*")
     shared = held.groupBy("group").agg(F.count("*").alias("sets")).where("sets > 1")
     met = held.join(shared, "group").groupBy("node").agg(
         F.sum("sets").alias("support"),
         F.collect_list(F.when(F.col("first"), F.col("group"))).alias("first"),
         F.collect_list(F.when(~F.col("first"), F.col("group"))).alias("second"),
-    )
+    ).checkpoint()
     keys = F.flatten(F.transform("first", lambda a: F.transform("second", lambda b: F.xxhash64(a, b))))
     return met.select("node", "support", F.explode(keys).alias("key"))
 
 
+def _distinct_tables(entries: DataFrame) -> DataFrame:
+    """``key, center`` of the tables with several members; of tables with the same members only one.
+
+    Close copies meet in nearly every table, and each would give the same
+    pairs again. Two parities of the members' hashes tell the tables apart.
+    """
+    tables = entries.groupBy("key").agg(
+        F.count("*").alias("sets"), F.max_by("node", F.struct("support", "node")).alias("center"),
+        F.bit_xor(F.xxhash64("node")).alias("members"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("again"),
+    ).where("sets > 1")
+    return tables.groupBy("sets", "center", "members", "again").agg(F.min("key").alias("key")).select("key", "center")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose sets overlap by ``similarity`` percent."""
     both = (
@@ -152,9 +165,8 @@ def near_duplicates(
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = sign_documents(texts, size, groups_needed(similarity / 100)).checkpoint()
-    entries = _table_entries(signed).checkpoint()
-    tables = entries.groupBy("key").agg(F.count("*").alias("sets"), F.max_by("node", F.struct("support", "node")).alias("center")).where("sets > 1")
-    met = entries.join(tables.select("key", "center"), "key").checkpoint()
+    entries = _table_entries(signed)
+    met = entries.join(_distinct_tables(entries), "key").select("key", "node", "center").checkpoint()
 
     # One document of each candidate set stands for it; its text gives the full set.
     chosen = signed.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
