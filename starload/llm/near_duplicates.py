@@ -179,7 +179,7 @@ def near_duplicates(
     if not rest.isEmpty():
         more = _linked(rest, sets, similarity).checkpoint()
         if not more.isEmpty():
-            roots = connected_components(links.unionByName(more))
+            roots = connected_components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     placed = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("smallest"))
