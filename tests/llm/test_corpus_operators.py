@@ -9,6 +9,7 @@ import pytest
 from llm.corpora import no_documents, odd_documents
 
 from starload.llm import line_dedup, line_quality, mixing, near_duplicates, private_data, tool_calls
+from starload.llm.components import connected_components
 from starload.llm.word_hashes import shingle_sets
 
 WORDS = [f"w{i}" for i in range(300)]
@@ -175,3 +176,16 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert (found["a"].place, found["a"].step) < (found["b"].place, found["b"].step) < (found["c"].place, found["c"].step)
     assert found["d"].errors == found["e"].errors == ["circular needs"]
     assert found[None].errors == ["no identifier", "unknown tool", "malformed arguments", "no result"]
+
+
+def test_components_of_chains_stars_and_random_links(spark):
+    draw = random.Random(5)
+    links = [(i, i + 1) for i in range(40)] + [(100, n) for n in range(101, 130)] + [(7, 7), (129, 100), (100, 129)]
+    links += [(draw.randrange(200, 300), draw.randrange(200, 300)) for _ in range(60)]
+    smallest = {n: n for pair in links for n in pair}
+    for _ in smallest:
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert sorted(map(tuple, found)) == sorted((n, low) for n, low in smallest.items() if n != low)
+    assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).isEmpty()
