@@ -8,14 +8,15 @@ only after their full shingle sets are compared.
 
 Work per document stays small in large groups of copies. Equal sets count as
 one. In each table all members are first compared with one central member
-only; what is linked by then need not be compared again. Pairs that remain
-are compared unless a small parity sketch of their sets already rules a link
-out, so no link between candidates is lost.
+only; what is linked by then need not be compared again. What remains open
+is compared where two sets share one of their rarest shingles, which every
+link does: documents that merely quote the same passage are never paired.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from starload.llm.word_hashes import mix, shingle_sets
 from starload.session import ensure_checkpoint_dir, ship_package
 
 GROUP = 3  # minhashes in a group; a table key holds two groups
-SKETCH = 16  # 64-bit numbers in a parity sketch
+COUNTER_BITS = 20  # shingles are counted in 2**20 counters by their first bits
 
 
 def groups_needed(similarity: float, missed: float = 1e-4) -> int:
@@ -78,18 +79,8 @@ def sign_documents(docs: DataFrame, size: int, groups: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {id_type}, n bigint, node binary, first array<bigint>, second array<bigint>")
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of 1024 buckets, whether it holds an odd number of the set's shingles.
-
-    Every shingle that only one of two sets has flips one bit, so the bits in
-    which two sketches differ never outnumber the shingles in which the sets do.
-    """
-    odd = np.bincount(shingles >> np.uint64(54), minlength=64 * SKETCH) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64)
-
-
 def read_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``node, n, sketch, shingles`` of every text in the second column."""
+    """``node, shingles`` of every text in the second column."""
     ship_package(docs.sparkSession)
     lists = pa.list_(pa.int64())
 
@@ -97,12 +88,11 @@ def read_sets(docs: DataFrame, size: int) -> DataFrame:
         for part in slices(batches, 1, 1 << 20):
             sets = shingle_sets(part.column(1).to_pylist(), size)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_digest, sets), pa.binary()), pa.array(map(len, sets), pa.int64()),
-                 pa.array(map(parity_sketch, sets), lists), pa.array([s.view(np.int64) for s in sets], lists)],
-                names=["node", "n", "sketch", "shingles"],
+                [pa.array(map(_digest, sets), pa.binary()), pa.array([s.view(np.int64) for s in sets], lists)],
+                names=["node", "shingles"],
             )
 
-    return docs.mapInArrow(run, "node binary, n bigint, sketch array<bigint>, shingles array<bigint>")
+    return docs.mapInArrow(run, "node binary, shingles array<bigint>")
 
 
 def _table_entries(signed: DataFrame) -> DataFrame:
@@ -190,25 +180,71 @@ def near_duplicates(
     )
 
 
+def rarest(shingles: np.ndarray, counts: np.ndarray, similarity: int) -> np.ndarray:
+    """The rarest shingles of a set: as many as a linked set cannot all lack.
+
+    A linked set shares at least ``similarity`` percent of these shingles.
+    Sorted alike everywhere, the first shared one is among the rarest of both.
+    """
+    shared = -(-similarity * len(shingles) // 100)
+    order = np.lexsort((shingles, counts[shingles >> np.uint64(64 - COUNTER_BITS)]))
+    return shingles[order[:len(shingles) - shared + 1]]
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall to each counter; their number is fixed."""
+    counter = F.shiftrightunsigned("shingle", 64 - COUNTER_BITS).alias("counter")
+    found = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter).agg(F.count("*").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(members: DataFrame, counts: np.ndarray, similarity: int) -> DataFrame:
+    """``shingle, node, root, n, rest`` for the rarest shingles of ``members`` (``node, root, shingles``).
+
+    ``n`` is the size of the set, ``rest`` how many shingles are not rarer than this one.
+    """
+    counters = members.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches):
+        for part in batches:
+            lists = part.column(2)
+            values = lists.values.to_numpy().view(np.uint64)
+            rare = [rarest(values[a:b], counters.value, similarity) for a, b in pairwise(lists.offsets.to_pylist())]
+            rows = pa.array(np.repeat(np.arange(len(rare)), [len(x) for x in rare]))
+            shingles = np.concatenate([values[:0], *rare]).view(np.int64)
+            sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
+            rest = np.concatenate([sizes[:0], *(n - np.arange(len(x)) for n, x in zip(sizes, rare, strict=True))])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles), part.column(0).take(rows), part.column(1).take(rows), pa.array(sizes).take(rows), pa.array(rest)],
+                names=["shingle", "node", "root", "n", "rest"],
+            )
+
+    return members.mapInArrow(run, "shingle bigint, node binary, root bigint, n bigint, rest bigint")
+
+
 def _open_pairs(met: DataFrame, roots: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Pairs that meet in a table, are not yet in one component, and may still be linked.
+    """Pairs of sets that may still be linked, though in different components.
 
-    The bits in which their sketches differ bound how much two sets overlap.
+    Only members of tables that hold several components are looked at. The
+    first shingle that a linked pair shares must leave enough shingles in both
+    sets for the whole overlap, and in the smaller set (``a``) even enough for
+    a partner of its own size.
     """
-    labelled = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    entries = (
-        labelled.join(several.select("key"), "key", "left_semi").select("key", "node", "root", "center")
-        .join(sets.select("node", "n", "sketch"), "node").checkpoint()
-    )
-    left, right = (entries.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "root", "center", "sketch")]) for s in "ab")
-    differ = sum(
-        (F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH)), F.lit(0)
-    )
+    placed = met.join(roots, "node", "left").select("key", "node", F.xxhash64(F.coalesce("root", "node")).alias("root"))
+
+    def mixed(rows: DataFrame, key: str) -> DataFrame:
+        several = rows.groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        return rows.join(several, key, "left_semi")
+
+    members = mixed(placed, "key").select("node", "root").distinct().join(sets, "node").select("node", "root", "shingles")
+    entries = mixed(_rare_shingles(members, _shingle_counts(sets), similarity).checkpoint(), "shingle")
+    small, large = (entries.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "root", "n", "rest")]) for s in "ab")
+    small = small.where((100 + similarity) * F.col("rest_a") >= 2 * similarity * F.col("n_a"))
     return (
-        left.join(right, "key")
-        .where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")))
-        .where((F.col("node_a") != F.col("center_a")) & (F.col("node_b") != F.col("center_a")))
-        .where((100 + similarity) * differ <= (100 - similarity) * (F.col("n_a") + F.col("n_b")))
+        small.join(large, "shingle")
+        .where("root_a != root_b AND (n_a < n_b OR n_a = n_b AND node_a < node_b)")
+        .where((100 + similarity) * F.least("rest_a", "rest_b") >= similarity * (F.col("n_a") + F.col("n_b")))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     )

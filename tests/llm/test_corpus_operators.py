@@ -57,12 +57,27 @@ def test_near_duplicates_of_odd_texts(spark):
     assert near_duplicates.near_duplicates(no_documents(spark)).count() == 0
 
 
-def test_sketches_never_differ_more_than_the_sets(copies):
+@pytest.mark.parametrize("similarity", [50, 80, 100])
+def test_linked_sets_share_one_of_their_rarest_shingles(copies, similarity):
     sets = shingle_sets([t for _, t in copies], 3)
-    for a in sets[:20]:
-        for b in sets:
-            bits = near_duplicates.parity_sketch(a) ^ near_duplicates.parity_sketch(b)
-            assert np.bitwise_count(bits.view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+    counts = np.random.default_rng(4).integers(0, 5, 1 << near_duplicates.COUNTER_BITS)
+    rare = [near_duplicates.rarest(s, counts, similarity) for s in sets]
+    linked = 0
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            if 100 * len(np.intersect1d(a, b)) >= similarity * len(np.union1d(a, b)):
+                linked += 1
+                assert len(np.intersect1d(rare[i], rare[j]))
+    assert linked >= len(sets)
+
+
+def test_quoting_one_passage_links_only_real_copies(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [passage + " " + " ".join(f"d{i}x{j}" for j in range(40)) for i in range(60)]
+    texts += [texts[i] + " more" for i in (3, 7)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: {60: 3, 61: 7}.get(i, i) for i in range(62)}
 
 
 def test_quality_statistics_equal_brute_force(spark):
