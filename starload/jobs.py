@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.plans import analytics, audits, reports, run_reports
 from starload.plans.calendar import build_dim_time, month_rate_table as month_rates, parse_rate_rows
-from starload.plans.dimensions import build_dim_customer, build_dim_product, build_dim_salesperson
+from starload.plans.dimensions import build_dim_product
 from starload.plans.facts import fact_columns, flatten_feed, monthly_facts
 from starload.plans.runner import load_warehouse as run_warehouse
-from starload.plans.runner import read_warehouse_table
+from starload.plans.runner import read_warehouse_table, run_load
 from starload.plans.warehouse import Warehouse, build_dimensions, build_document_load, build_warehouse
 from starload.session import scratch_path
 from starload.sinks.store import TableStore
@@ -33,23 +33,36 @@ def warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 # -- loads ------------------------------------------------------------------
 
-def load_dim_time(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar dimension from the rate sheet rows."""
+def calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension as reports use it; nothing is written."""
     return build_dim_time(parse_rate_rows(sources(spark, root)["rate_sheet"]))
 
 
-def load_dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    t = sources(spark, root)
-    return build_dim_customer(t["partners"], t["zones"])
+def _load_table(spark: SparkSession, root: str, step: str, name: str, target: str | None) -> DataFrame:
+    """Run one load into the store at ``target`` (a fresh one if None) and read its table back."""
+    store = TableStore(spark, target or scratch_path(spark, step))
+    run_load(step, sources(spark, root), store)
+    return read_warehouse_table(store, name)
 
 
-def load_dim_product(spark: SparkSession, root: str) -> DataFrame:
-    t = sources(spark, root)
-    return build_dim_product(t["articles"], t["brands"], t["warehouse_stock"])
+def load_dim_time(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the calendar and the rejected rate rows; keys of known dates stay."""
+    return _load_table(spark, root, "load_dim_time", "DIM_Time", target)
+
+
+def load_dim_customer(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the customer dimension; surviving members keep their keys."""
+    return _load_table(spark, root, "load_dim_customer", "DIM_Customer", target)
 
 
-def load_dim_salesperson(spark: SparkSession, root: str) -> DataFrame:
-    return build_dim_salesperson(sources(spark, root)["salespeople"])
+def load_dim_product(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the product dimension; surviving members keep their keys."""
+    return _load_table(spark, root, "load_dim_product", "DIM_Product", target)
+
+
+def load_dim_salesperson(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the salesperson dimension; surviving members keep their keys."""
+    return _load_table(spark, root, "load_dim_salesperson", "DIM_SalesPerson", target)
 
 
 def load_fact_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +110,7 @@ def dimension_key_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_rate_table(spark: SparkSession, root: str) -> DataFrame:
-    return month_rates(load_dim_time(spark, root))
+    return month_rates(calendar(spark, root))
 
 
 def validate_source_schemas(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +156,7 @@ def price_vs_average_price(spark, root):
 
 
 def fx_monthly_rate_stats(spark, root):
-    return reports.fx_monthly_rate_stats(load_dim_time(spark, root))
+    return reports.fx_monthly_rate_stats(calendar(spark, root))
 
 
 def sales_pivot_by_quarter(spark, root):
@@ -191,7 +204,8 @@ def item_price_changes(spark, root):
 
 
 def stock_value_by_brand(spark, root):
-    return reports.stock_value_by_brand(load_dim_product(spark, root))
+    t = sources(spark, root)
+    return reports.stock_value_by_brand(build_dim_product(t["articles"], t["brands"], t["warehouse_stock"]))
 
 
 def slow_moving_stock(spark, root):
@@ -301,7 +315,7 @@ def monthly_sales_trend_forecast(spark, root):
 
 
 def rate_forecast(spark, root):
-    return analytics.rate_forecast(load_dim_time(spark, root))
+    return analytics.rate_forecast(calendar(spark, root))
 
 
 def item_recommendations(spark, root):

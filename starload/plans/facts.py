@@ -217,9 +217,9 @@ def first_seen_items(valid_entries: DataFrame) -> DataFrame:
 
 def unknown_items(parsed: DataFrame, catalogue_codes: DataFrame) -> DataFrame:
     """Items of valid entries that match no code of the catalogue exactly."""
-    valid = parsed.where("valid")
     known = catalogue_codes.select(F.col("code").alias("item")).distinct()
-    return first_seen_items(valid.join(known, "item", "left_anti"))
+    # One row per item reaches the anti join, so a hot item is not dealt to one task.
+    return first_seen_items(parsed.where("valid")).join(known, "item", "left_anti")
 
 
 @dataclass

@@ -106,3 +106,28 @@ def test_run_log_counts_each_load(spark):
         "load_fact_documents": (9, 5, 4, 0, 0),
         "load_fact_monthly": (5, 3, 1, 1, 0),
     }
+
+
+def test_a_broken_rate_sheet_leaves_every_table_unchanged(spark):
+    import pytest
+
+    from starload.operators.quality import MissingColumns
+
+    store = TableStore(spark, tempfile.mkdtemp())
+    t = tables(spark)
+    load_warehouse(spark, t, store)
+    before = {n: store.committed_versions(n) for n in ("DIM_Time", "DIM_Customer", "DIM_Product", "DIM_SalesPerson")}
+    with pytest.raises(MissingColumns):
+        load_warehouse(spark, {**t, "rate_sheet": t["rate_sheet"].drop("Fecha")}, store)
+    assert {n: store.committed_versions(n) for n in before} == before
+
+
+def test_a_dimension_load_writes_its_table_and_keeps_keys(spark, data_dir):
+    from starload import jobs
+
+    target, folder = tempfile.mkdtemp(), os.path.join(data_dir, "sf0.001")
+    first = sorted(map(repr, jobs.load_dim_time(spark, folder, target).collect()))
+    store = TableStore(spark, target)
+    assert store.read("rejects") is not None
+    assert sorted(map(repr, jobs.load_dim_time(spark, folder, target).collect())) == first
+    assert len(store.committed_versions("DIM_Time")) == 2
