@@ -2,7 +2,7 @@
 
 Menus, notices and templates recur over the pages of a host. Each normalised
 line is hashed and the distinct texts of the host that hold it are counted.
-Lines above the limit are removed; a document that loses most of what it says
+Lines above a share of the host's texts are removed; a document that loses most of what it says
 is rejected. Everything here is Spark's own functions.
 """
 
@@ -73,26 +73,31 @@ def normalised(line: Column) -> Column:
 
 
 def frequent_lines(
-    docs: DataFrame, max_documents: int = 50, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+    docs: DataFrame, max_documents: int = 3,
+    id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_share: float = 0.05,
 ) -> DataFrame:
     """``id, n_line_chars, removed, removed_chars`` of every id with a line that its host repeats.
 
-    A line is repeated when more than ``max_documents`` distinct texts of the
-    host hold it; copies of one text count once. ``removed`` lists the hashes
-    of such lines. Characters count once for each distinct line of a text.
+    A line is repeated when more than the share ``max_share`` of the host's
+    distinct texts hold it, and more than ``max_documents`` of them; copies of
+    one text count once. ``removed`` lists the hashes of such lines. Characters count once for each distinct line of a text.
     Null is a host of its own.
     """
     # A host that is null gets a key that no other host can have.
     host = F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit(""))
     lines = F.array_distinct(F.transform(F.split(F.col(text_col), "\n"), normalised))
-    each = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.xxhash64(host).alias("host"), F.xxhash64(F.col(text_col)).alias("copy"),
+    texts = docs.where(F.col(text_col).isNotNull())
+    keys = F.xxhash64(host).alias("host"), F.xxhash64(F.col(text_col)).alias("copy")
+    sizes = texts.select(*keys).groupBy("host").agg(F.countDistinct("copy").alias("size"))
+    each = texts.select(
+        F.col(id_col).alias("id"), *keys,
         F.explode(F.transform(F.filter(lines, lambda x: x != ""), lambda x: F.struct(
             F.xxhash64(x).alias("line"), F.length(x).alias("chars")))).alias("held"),
     ).select("id", "host", "copy", "held.*")
     repeated = (
         each.groupBy("host", "line").agg(F.countDistinct("copy").alias("documents"))
-        .where(F.col("documents") > max_documents).select("host", "line")
+        .where(F.col("documents") > max_documents).join(sizes, "host")
+        .where(F.col("documents") > max_share * F.col("size")).select("host", "line")
     )
     return each.join(repeated, ["host", "line"]).groupBy("id").agg(
         F.collect_set("line").alias("removed"), F.sum("chars").alias("removed_chars")
@@ -100,20 +105,20 @@ def frequent_lines(
 
 
 def judge_documents(
-    docs: DataFrame, max_documents: int = 50, min_left: float = 0.3,
-    id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+    docs: DataFrame, max_documents: int = 3, min_left: float = 0.3,
+    id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_share: float = 0.05,
 ) -> DataFrame:
     """Statistics, cleaned text and verdict of every document, one row per input row.
 
     A document fails the base rules with under 50 words or with more than half
     of its words in repeated windows. Otherwise it is kept if at least
     ``min_left`` of its characters remain once the lines that its host repeats
-    are gone. ``text`` is what remains. Rows that share an id share the lines
+    (see ``frequent_lines``) are gone. ``text`` is what remains. Rows that share an id share the lines
     removed. Null and empty texts fail; an empty table gives no rows.
     """
     found = text_statistics(F.col(text_col))
     measured = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[c.alias(n) for n, c in found.items()])
-    removed = frequent_lines(docs, max_documents, id_col, text_col, host_col)
+    removed = frequent_lines(docs, max_documents, id_col, text_col, host_col, max_share)
     gone = F.coalesce("removed_chars", F.lit(0))
     kept_lines = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("removed", F.xxhash64(normalised(x))), F.lit(False)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -104,6 +104,15 @@ def test_documents_made_of_a_hosts_lines_are_rejected(spark):
     assert not found[8].kept and not found[8].base_failed and found[9].kept
 
 
+@pytest.mark.parametrize("size", [40, 400])
+def test_a_template_is_found_by_its_share_of_the_host(spark, size):
+    # One page in four has the template; a common short line is on one in forty.
+    rows = [(i, "\n".join([f"u{i} " * 60, *["Read our terms"] * (i % 4 == 0), *["Thank you"] * (i % 40 == 1)]), "a") for i in range(size)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = [r.text for r in line_quality.judge_documents(docs).collect()]
+    assert not any("terms" in t for t in left) and sum("Thank you" in t for t in left) == size // 40
+
+
 def expected_lines(docs, min_documents):
     held = defaultdict(set)
     for i, text in docs.items():
