@@ -48,6 +48,11 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) >= 3, _let(F.transform(words, lambda w: F.xxhash64(w)), windows)).otherwise(0).cast("bigint")
 
 
+def _solid_chars(text: Column) -> Column:
+    """Code points that are not white space."""
+    return F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("bigint")
+
+
 def text_statistics(text: Column) -> dict[str, Column]:
     """Counts over one text; a null text counts as empty.
 
@@ -57,11 +62,10 @@ def text_statistics(text: Column) -> dict[str, Column]:
     """
     text = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(text, SPACES), lambda w: w != "")
-    solid = F.translate(text, " \t\n\x0b\x0c\r", "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     return {
         "counts": _let(words, lambda w: F.struct(F.size(w).cast("bigint").alias("n_words"), _repeated_words(w).alias("n_repeat_words"))),
-        "word_chars": F.length(solid).cast("bigint"),
+        "word_chars": _solid_chars(text),
         "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint"),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"),
     }
@@ -76,12 +80,11 @@ def frequent_lines(
     docs: DataFrame, max_documents: int = 3,
     id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_share: float = 0.05,
 ) -> DataFrame:
-    """``id, n_line_chars, removed, removed_chars`` of every id with a line that its host repeats.
+    """``id, removed`` of every id with a line that its host repeats.
 
     A line is repeated when more than the share ``max_share`` of the host's
     distinct texts hold it, and more than ``max_documents`` of them; copies of
-    one text count once. ``removed`` lists the hashes of such lines. Characters count once for each distinct line of a text.
-    Null is a host of its own.
+    one text count once. ``removed`` lists the hashes of such lines. Null is a host of its own.
     """
     # A host that is null gets a key that no other host can have.
     host = F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit(""))
@@ -91,17 +94,14 @@ def frequent_lines(
     sizes = texts.select(*keys).groupBy("host").agg(F.countDistinct("copy").alias("size"))
     each = texts.select(
         F.col(id_col).alias("id"), *keys,
-        F.explode(F.transform(F.filter(lines, lambda x: x != ""), lambda x: F.struct(
-            F.xxhash64(x).alias("line"), F.length(x).alias("chars")))).alias("held"),
-    ).select("id", "host", "copy", "held.*")
+        F.explode(F.transform(F.filter(lines, lambda x: x != ""), lambda x: F.xxhash64(x))).alias("line"),
+    )
     repeated = (
         each.groupBy("host", "line").agg(F.countDistinct("copy").alias("documents"))
         .where(F.col("documents") > max_documents).join(sizes, "host")
         .where(F.col("documents") > max_share * F.col("size")).select("host", "line")
     )
-    return each.join(repeated, ["host", "line"]).groupBy("id").agg(
-        F.collect_set("line").alias("removed"), F.sum("chars").alias("removed_chars")
-    )
+    return each.join(repeated, ["host", "line"]).groupBy("id").agg(F.collect_set("line").alias("removed"))
 
 
 def judge_documents(
@@ -112,22 +112,24 @@ def judge_documents(
 
     A document fails the base rules with under 50 words or with more than half
     of its words in repeated windows. Otherwise it is kept if at least
-    ``min_left`` of its characters remain once the lines that its host repeats
-    (see ``frequent_lines``) are gone. ``text`` is what remains. Rows that share an id share the lines
-    removed. Null and empty texts fail; an empty table gives no rows.
+    ``min_left`` of its characters in words remain once the lines that its host
+    repeats (see ``frequent_lines``) are gone. ``text`` is what remains and
+    ``removed_chars`` counts what the words lost. Rows that share an id share
+    the lines removed. Null and empty texts fail; an empty table gives no rows.
     """
     found = text_statistics(F.col(text_col))
     measured = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[c.alias(n) for n, c in found.items()])
     removed = frequent_lines(docs, max_documents, id_col, text_col, host_col, max_share)
-    gone = F.coalesce("removed_chars", F.lit(0))
     kept_lines = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("removed", F.xxhash64(normalised(x))), F.lit(False)))
+    cleaned = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept_lines, "\n"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         measured.join(removed, "id", "left")
         .select(
-            F.col("id").alias(id_col), F.array_join(kept_lines, "\n").alias("text"), "counts.n_words", "word_chars",
-            "n_symbols", "n_dup_lines", "counts.n_repeat_words", gone.cast("bigint").alias("removed_chars"),
+            F.col("id").alias(id_col), cleaned.alias("text"), "counts.n_words", "word_chars",
+            "n_symbols", "n_dup_lines", "counts.n_repeat_words",
         )
+        .withColumn("removed_chars", F.col("word_chars") - F.coalesce(_solid_chars(F.col("text")), F.lit(0)))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.col("removed_chars") <= (1 - min_left) * F.col("word_chars")))
+        .withColumn("kept", ~failed & (F.col("word_chars") - F.col("removed_chars") >= min_left * F.col("word_chars")))
     )

@@ -113,6 +113,16 @@ def test_a_template_is_found_by_its_share_of_the_host(spark, size):
     assert not any("terms" in t for t in left) and sum("Thank you" in t for t in left) == size // 40
 
 
+def test_what_is_left_of_a_text_decides(spark):
+    line = lambda mark, n: " ".join(f"{mark}{i:09d}" for i in range(n))
+    single, often, little, letters, much = line("s", 45), line("o", 12), line("l", 7), " ".join(map(chr, range(0x4E00, 0x4E64))), "m" * 70
+    rows = [(i, f"{single}\n{often}\n{letters}\n{i}", "a") for i in range(8)]
+    rows += [(8, "\n".join([single, *[often] * 4, little]), "a"), (9, f"{letters}\n{much}", "a")]
+    found = {r.doc_id: r for r in line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert (found[8].text, found[8].removed_chars, found[8].base_failed, found[8].kept) == (little, 930, False, False)
+    assert (found[9].text, found[9].removed_chars, found[9].base_failed, found[9].kept) == (much, 100, False, True)
+
+
 def expected_lines(docs, min_documents):
     held = defaultdict(set)
     for i, text in docs.items():
