@@ -33,19 +33,25 @@ ENDINGS = {
 TITLES = "Mr Mrs Ms Miss Dr Herr Frau Señor Señora Monsieur Madame Mme Господин Госпожа"
 
 _GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names.split())
+# Where a capitalised name can begin: also after scripts without capitals and after an underscore.
+_START = r"(?<![\p{Lu}\p{Ll}\p{M}\p{N}])"
+# Scripts written without blanks. Text of theirs in front of a mail address does not belong to it.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_LETTER = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]"
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 # In order of preference where two begin at one place.
 PATTERNS = {
-    "mail": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "mail": rf"(?:(?<!{_LETTER}){_LETTER}(?:{_LETTER}|[._%+-])*+|(?<![{_UNSPACED}])[{_UNSPACED}]++)"
+            r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "card": r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d.]\d|\d)",
-    "phone": r"(?<![\d\w])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
+    "phone": r"(?<![A-Za-z0-9])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
     "secret": r"(?<=(?i:password|passwd|secret|token|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}[\"']{0,1})[^\s\"',;]{6,}"
-              r"|\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,})\b",
-    "given": rf"\b(?:{_GIVEN})(?= {_NAME})",
-    "family": rf"(?<=\b(?:{_GIVEN}|(?:{TITLES.replace(' ', '|')})[.]?) ){_NAME}",
+              r"|(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,})(?![A-Za-z0-9])",
+    "given": rf"{_START}(?:{_GIVEN})(?= {_NAME})",
+    "family": rf"(?<={_START}(?:{_GIVEN}|(?:{TITLES.replace(' ', '|')})[.]?) ){_NAME}",
 }
 
 
@@ -53,9 +59,9 @@ def _first_of(*kinds: str) -> str:
     return "(?:" + "|".join(PATTERNS[k] for k in kinds) + ")"
 
 
-# Tried only where a word or number begins, and only what can begin with that character.
+# Tried only where no ASCII letter or digit goes before, and only what can begin with that character.
 ANY = (
-    rf"(?<![\p{{L}}\p{{N}}_])(?:(?=[0-9+(]){_first_of('ip', 'ssn', 'card', 'phone')}|(?=[A-Z]){_first_of('account')}"
+    rf"(?<![A-Za-z0-9])(?:(?=[0-9+(]){_first_of('ip', 'ssn', 'card', 'phone')}|(?=[A-Z]){_first_of('account')}"
     rf"|(?=\p{{Lu}}){_first_of('given', 'family')}|{_first_of('mail')}|(?<=[=:][ ]{{0,2}}[\"']{{0,1}}|(?=AKIA|gh|sk-)){_first_of('secret')})"
 )
 
@@ -95,7 +101,9 @@ def _disguised(core: Column, digest: Column) -> Column:
         n = _number(digest, i)
         return (
             F.when(char.rlike("[0-9]"), F.pmod(n, F.lit(10)).cast("string")).when(char.rlike("[a-z]"), _pick("abcdefghijklmnopqrstuvwxyz", n))
-            .when(char.rlike("[A-Z]"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", n)).otherwise(char)
+            .when(char.rlike("[A-Z]"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", n))
+            .when(char.rlike(r"\p{IsCyrillic}"), _pick("абвгдежзиклмнопрстуфхцчшэюя", n))
+            .when(char.rlike(r"\p{L}"), _pick("abcdefghijklmnopqrstuvwxyz", n)).otherwise(char)
         )
 
     return F.array_join(F.transform(F.split(core, ""), swap), "")

@@ -195,6 +195,21 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert private_data.replace_private_data(no_documents(spark), "key").count() == 0
 
 
+def test_private_data_is_found_beside_other_scripts_and_underscores(spark):
+    # Made-up addresses and numbers.
+    values = ["a.b@x.example.com", "10.20.30.40", "4111 1111 1111 1111", "+1 642-555-6716"]
+    rows = [f"{before}{v}{after}" for v in values for before, after in (("", ""), ("请联系", "。"), ("ติดต่อ", " "), ("連絡先は", "です"), ("_", "_"))]
+    rows += ["müller@x.example.com", "иван@x.example.com", "张三@x.example.com"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r for r in private_data.replace_private_data(docs, "key").collect()}
+    for i, v in enumerate(values):
+        same = [found[5 * i + k] for k in range(5)]
+        assert len({tuple(r.entities) for r in same}) == 1 and len(same[0].entities) == 1, same
+        assert [r.text for r in same] == [rows[5 * i + k].replace(v, same[0].text) for k in range(5)] and same[0].text != v
+    for i in (20, 21, 22):
+        assert [e.kind for e in found[i].entities] == ["mail"] and rows[i].split("@")[0] not in found[i].text
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: c needs a later one, d and e need each other.
     calls = spark.createDataFrame([
