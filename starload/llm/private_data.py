@@ -46,7 +46,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "card": r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d.]\d|\d)",
+    "card": r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![A-Za-z0-9]|\.\d)",
     "phone": r"(?<![A-Za-z0-9])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
     "secret": r"(?<=(?i:password|passwd|secret|token|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}[\"']{0,1})[^\s\"',;]{6,}"
               r"|(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,})(?![A-Za-z0-9])",
@@ -59,10 +59,13 @@ def _first_of(*kinds: str) -> str:
     return "(?:" + "|".join(PATTERNS[k] for k in kinds) + ")"
 
 
+# A secret may begin like a number or an address; it is one unless that ends where the secret would.
+_WHOLE = rf"{_first_of('mail', 'ip', 'ssn', 'card', 'phone', 'account')}(?=[.)?!]*(?:[\s\"',;]|$))"
 # Tried only where no ASCII letter or digit goes before, and only what can begin with that character.
 ANY = (
-    rf"(?<![A-Za-z0-9])(?:(?=[0-9+(]){_first_of('ip', 'ssn', 'card', 'phone')}|(?=[A-Z]){_first_of('account')}"
-    rf"|(?=\p{{Lu}}){_first_of('given', 'family')}|{_first_of('mail')}|(?<=[=:][ ]{{0,2}}[\"']{{0,1}}|(?=AKIA|gh|sk-)){_first_of('secret')})"
+    rf"(?<![A-Za-z0-9])(?:(?<=[=:][ ]{{0,2}}[\"']{{0,1}}|(?=AKIA|gh|sk-))(?!{_WHOLE}){_first_of('secret')}"
+    rf"|(?=[0-9+(]){_first_of('ip', 'ssn', 'card', 'phone')}|(?=[A-Z]){_first_of('account')}"
+    rf"|(?=\p{{Lu}}){_first_of('given', 'family')}|{_first_of('mail')})"
 )
 
 

@@ -210,6 +210,15 @@ def test_private_data_is_found_beside_other_scripts_and_underscores(spark):
         assert [e.kind for e in found[i].entities] == ["mail"] and rows[i].split("@")[0] not in found[i].text
 
 
+def test_secrets_that_begin_like_numbers_are_replaced_whole(spark):
+    # Made-up secrets and a made-up card number.
+    rows = ["token=4111111111111111abcdef0123", "token=4111111111111111-abcdef", "token: 4111-1111 1111 1111.", "4111111111111111abcdef"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r for r in private_data.replace_private_data(docs, "key").collect()}
+    assert [[e.kind for e in found[i].entities] for i in range(4)] == [["secret"], ["secret"], ["card"], []]
+    assert "abcdef" not in found[0].text + found[1].text and "1111" not in found[2].text
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: c needs a later one, d and e need each other.
     calls = spark.createDataFrame([
