@@ -3,7 +3,8 @@
 A trie of the vocabulary carries two precomputed facts per node: a failure
 link, and how many pieces are popped when the match fails there. Reading a
 word then only follows links and adds counts. No piece is ever built and no
-character is read twice, however long the word.
+character is read twice, however long the word. A character that no piece can
+take counts as its UTF-8 bytes, and matching goes on after it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,12 @@ from pyspark.sql import DataFrame
 from starload.llm.arrow_rows import WordCache, map_texts
 
 WORD_START = "▁"
+# Added to a count for each character spelled as bytes; the tokens are what is below.
+IN_BYTES = 1 << 40
+
+
+def _as_bytes(char: str) -> int:
+    return IN_BYTES + len(char.encode())
 
 
 class LongestMatch:
@@ -26,14 +33,21 @@ class LongestMatch:
 
     def __init__(self, pieces: Iterable[str]):
         self.next: list[dict[str, int]] = [{}]
-        ends = {0: False}
+        ends: dict[int, int] = {}
         for piece in pieces:
             node = 0
             for char in piece:
                 node = self.next[node].setdefault(char, len(self.next))
                 if node == len(self.next):
                     self.next.append({})
-            ends[node] = node > 0
+            if node:
+                ends[node] = 1
+        # With every character of the pieces below the root, a match can always go on.
+        for char in {char for following in self.next for char in following}:
+            node = self.next[0].setdefault(char, len(self.next))
+            if node == len(self.next):
+                self.next.append({})
+            ends.setdefault(node, _as_bytes(char))
         self.fail = [-1] * len(self.next)
         self.popped = [0] * len(self.next)
         queue = deque([0])
@@ -41,32 +55,38 @@ class LongestMatch:
             node = queue.popleft()
             for char, child in self.next[node].items():
                 queue.append(child)
-                if ends.get(child):
+                if child in ends:
                     # The whole path is a piece: pop it and start afresh.
-                    self.fail[child], self.popped[child] = 0, 1
+                    self.fail[child], self.popped[child] = 0, ends[child]
                     continue
                 at, count = self.fail[node], self.popped[node]
-                while at >= 0 and char not in self.next[at]:
+                while char not in self.next[at]:
                     count += self.popped[at]
                     at = self.fail[at]
-                if at >= 0:
-                    self.fail[child], self.popped[child] = self.next[at][char], count
+                self.fail[child], self.popped[child] = self.next[at][char], count
 
-    def count(self, word: str) -> int:
-        """Number of pieces of ``word``; 0 if the pieces cannot spell it."""
+    def spell(self, word: str) -> tuple[int, int]:
+        """Tokens of ``word``, and how many of its characters are spelled as bytes."""
         following, fail, popped = self.next, self.fail, self.popped
         node = total = 0
         for char in word:
             while (step := following[node].get(char)) is None:
+                if not node:
+                    total += _as_bytes(char)
+                    step = 0
+                    break
                 total += popped[node]
                 node = fail[node]
-                if node < 0:
-                    return 0
             node = step
-        while node > 0:
+        while node:
             total += popped[node]
             node = fail[node]
-        return total if node == 0 else 0
+        return total % IN_BYTES, total // IN_BYTES
+
+    def count(self, word: str) -> int:
+        """Number of pieces of ``word``; 0 if the pieces cannot spell it."""
+        tokens, in_bytes = self.spell(word)
+        return 0 if in_bytes else tokens
 
 
 def read_piece_vocabulary(path: str | None = None) -> list[str]:
@@ -92,8 +112,8 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str], id_col: str = "doc_id",
     """Words and greedy word-piece tokens of every text.
 
     Words are runs of characters that are not white space, each read with a
-    leading word-start mark. A word that the vocabulary cannot spell counts
-    as one token and is also counted in ``n_unknown``.
+    leading word-start mark. A character without a piece counts as its UTF-8
+    bytes; ``n_unknown`` is the number of words with such a character.
 
     Returns ``id_col, n_words, n_tokens, n_unknown``, one row per input row
     (repeated rows stay). A null or empty text has zeros. The vocabulary is
@@ -103,14 +123,13 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str], id_col: str = "doc_id",
 
     def make():
         automaton = _automaton(shared.value)
-        lengths = WordCache(lambda word: automaton.count(WORD_START + word))
+        spelled = WordCache(lambda word: automaton.spell(WORD_START + word))
 
         def run(texts):
             rows = []
             for text in texts:
-                counts = list(map(lengths.__getitem__, text.split())) if text else []
-                unknown = counts.count(0)
-                rows.append((len(counts), sum(counts) + unknown, unknown))
+                counts = list(map(spelled.__getitem__, text.split())) if text else []
+                rows.append((len(counts), sum(n for n, _ in counts), sum(in_bytes > 0 for _, in_bytes in counts)))
             return rows
 
         return run

@@ -45,6 +45,21 @@ def test_longest_match_equals_greedy_segmentation():
         assert automaton.count(word) == (0 if found[0].value == "?" else len(found)), word
 
 
+def test_characters_without_a_piece_count_as_bytes():
+    rng = random.Random(7)
+    pieces = {"".join(rng.choices("abcé", k=rng.randint(2, 4))) for _ in range(30)} | {"a", "b"}
+    automaton = token_counts.LongestMatch(sorted(pieces))
+    for _ in range(2000):
+        word = "".join(rng.choices("abcé漢🎉", k=rng.randint(1, 20)))
+        at = tokens = in_bytes = 0
+        while at < len(word):
+            size = next((n for n in (4, 3, 2, 1) if word[at:at + n] in pieces), 0)
+            tokens += 1 if size else len(word[at].encode())
+            in_bytes += not size
+            at += size or 1
+        assert automaton.spell(word) == (tokens, in_bytes), word
+
+
 def test_row_operators_keep_odd_rows(spark):
     docs = odd_documents(spark)
     counts = token_counts.count_tokens(docs, ["▁", *"▁abcdefghijklmnopqrstuvwxyz"])
