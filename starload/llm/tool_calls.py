@@ -46,16 +46,41 @@ def argument_errors(arguments: Column, parameters: Column) -> Column:
     return F.concat(F.filter(F.transform(parameters, fault), lambda e: e.isNotNull()), surplus)
 
 
+def _place_when_ready(calls: DataFrame, edges: DataFrame) -> DataFrame:
+    """``conv_id, call_id, later, ordered``: each call placed after all those of ``calls`` that it needs.
+
+    What is in a circle, or needs a call that is, never gets ready and has
+    ``ordered`` false.
+    """
+    waits = edges.join(calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi").checkpoint()
+    missing = F.coalesce("missing", F.lit(0).cast("bigint"))
+    calls = calls.join(waits.groupBy(*KEY).agg(F.count("*").alias("missing")), KEY, "left").select(
+        *KEY, "at", missing.alias("missing"), (missing == 0).alias("ready")
+    ).checkpoint()
+    while not calls.where("ready").isEmpty():
+        after = F.struct(F.col("at.place").alias("place"), (F.col("at.step") + 1).alias("step"))
+        pushed = (
+            waits.join(calls.where("ready").select("conv_id", F.col("call_id").alias("needed"), after.alias("after")), ["conv_id", "needed"])
+            .groupBy(*KEY).agg(F.max("after").alias("after"), F.count("*").alias("met"))
+        )
+        calls = calls.join(pushed, KEY, "left").select(
+            *KEY, F.greatest("at", "after").alias("at"), (F.col("missing") - F.coalesce("met", F.lit(0))).alias("missing"),
+            F.coalesce(F.col("met") == F.col("missing"), F.lit(False)).alias("ready"),
+        ).checkpoint()
+    return calls.select(*KEY, F.col("at").alias("later"), (F.col("missing") == 0).alias("ordered"))
+
+
 def order_calls(calls: DataFrame, max_rounds: int = 20) -> DataFrame:
     """``conv_id, call_id, place, step, ordered``: a topological order of each conversation's calls.
 
     Sorting by ``place, step`` puts every call after those it needs. A call
     that already comes later than all it needs keeps its own turn as place, so
     the rounds follow the longest chain of calls written in the wrong order,
-    not the conversation's length. Calls that have not settled after
-    ``max_rounds`` rounds need each other in a circle (or form such a chain of
-    that length), or need one that does; they have ``ordered`` false. Calls needed but absent, and a
-    call that needs itself, are ignored.
+    not the conversation's length. What has not settled after ``max_rounds``
+    rounds is placed call by call, each once all it needs is placed. Calls that
+    are then left need each other in a circle, or need one that does; they have
+    ``ordered`` false. Calls needed but absent, and a call that needs itself,
+    are ignored.
     """
     own = F.struct(F.col("turn").alias("place"), F.lit(0).alias("step"))
     nodes = calls.groupBy(*KEY).agg(F.min("turn").alias("turn")).select(*KEY, own.alias("at"))
@@ -82,10 +107,10 @@ def order_calls(calls: DataFrame, max_rounds: int = 20) -> DataFrame:
         known = size
         led = edges.join(stuck.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left_semi").select(*KEY)
         stuck = stuck.unionByName(led).distinct().checkpoint()
-    placed = nodes.select(*KEY, "at.place", "at.step")
-    return placed.join(stuck.withColumn("stuck", F.lit(True)), KEY, "left").select(
-        *KEY, "place", "step", F.col("stuck").isNull().alias("ordered")
-    )
+    rest = _place_when_ready(nodes.select(*KEY, "at").join(stuck, KEY, "left_semi"), edges)
+    return nodes.join(rest, KEY, "left").select(
+        *KEY, F.coalesce("later", "at").alias("at"), F.coalesce("ordered", F.lit(True)).alias("ordered")
+    ).select(*KEY, "at.place", "at.step", "ordered")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:

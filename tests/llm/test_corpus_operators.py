@@ -236,6 +236,16 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found[None].errors == ["no identifier", "unknown tool", "malformed arguments", "no result"]
 
 
+def test_long_chains_in_reverse_order_are_ordered(spark):
+    # Made-up calls: each of the first conversation needs the next one; in the second, 3 and 4 need each other and 2 needs 3.
+    rows = [(1, i, i, [i + 1]) for i in range(9)] + [(2, 2, 2, [3]), (2, 3, 3, [4]), (2, 4, 4, [3]), (2, 5, 5, [])]
+    tool_calls.ensure_checkpoint_dir(spark)
+    calls = spark.createDataFrame(rows, "conv_id long, call_id long, turn long, needs array<long>")
+    found = {(r.conv_id, r.call_id): r for r in tool_calls.order_calls(calls, max_rounds=3).collect()}
+    assert [(found[1, i].place, found[1, i].step, found[1, i].ordered) for i in range(9)] == [(8, 8 - i, True) for i in range(9)]
+    assert [found[2, i].ordered for i in (2, 3, 4, 5)] == [False, False, False, True]
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     draw = random.Random(5)
     links = [(i, i + 1) for i in range(40)] + [(100, n) for n in range(101, 130)] + [(7, 7), (129, 100), (100, 129)]
