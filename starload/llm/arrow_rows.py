@@ -8,6 +8,7 @@ text at a time (a single longer text still goes through whole).
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from sys import getsizeof
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,24 +16,27 @@ from pyspark.sql import DataFrame
 from starload.session import ship_package
 
 SLICE_BYTES = 4 << 20
+ENTRY_BYTES = 100  # of a dictionary entry, beside key and value
 
 
 class WordCache(dict):
-    """Results of a function per word, emptied when it holds ``limit`` words.
+    """Results of a function per word, emptied when they fill about ``limit`` bytes.
 
     The cache only saves work: results never depend on what it holds.
     """
 
-    def __init__(self, function: Callable, limit: int = 300_000):
+    def __init__(self, function: Callable, limit: int = 24 << 20):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.held = function, limit, 0
 
     def __missing__(self, word):
         value = self.function(word)
-        if len(self) >= self.limit:
-            self.clear()
         if len(word) <= 64:
+            if self.held >= self.limit:
+                self.clear()
+                self.held = 0
             self[word] = value
+            self.held += getsizeof(word) + getsizeof(value) + ENTRY_BYTES
         return value
 
 

@@ -17,6 +17,7 @@ import struct
 import unicodedata
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -152,6 +153,11 @@ def unpack(ids: bytes) -> tuple[int, ...]:
     return struct.unpack(f"<{len(ids) // 4}I", ids)
 
 
+def as_array(ids: bytes) -> np.ndarray:
+    """Packed ids as an array over the same bytes: a slice of texts holds no Python number per token."""
+    return np.frombuffer(ids, "<i4")
+
+
 def read_definition(path: str | None = None) -> str:
     """The JSON of a tokenizer; by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
@@ -182,7 +188,7 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     JSON; it goes to the tasks, and its size does not depend on the corpus.
     """
     return _map_encoded(
-        docs, definition, id_col, text_col, lambda encoder, ids: (unpack(ids),),
+        docs, definition, id_col, text_col, lambda encoder, ids: (as_array(ids),),
         pa.schema([("ids", pa.list_(pa.int32()))]), "ids array<int>",
     )
 
@@ -210,10 +216,9 @@ def encoding_digests(
     """
 
     def row(encoder: WordPairEncoder, ids: bytes) -> tuple:
-        numbers = unpack(ids)
-        decoded = encoder.decode(numbers).encode("utf-8")
-        made = len(numbers), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
-        return (*made, numbers) if with_ids else made
+        decoded = encoder.decode(unpack(ids)).encode("utf-8")
+        made = len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
+        return (*made, as_array(ids)) if with_ids else made
 
     fields = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
     schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"

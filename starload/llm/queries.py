@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (
-    bpe, fingerprint_trials, language, line_dedup, line_quality, mixing, near_duplicates, private_data, token_counts,
+    bpe, fingerprint_trials, language, license_scan, line_dedup, line_quality, mixing, near_duplicates, private_data,
+    token_counts, whitening,
 )
 
 
@@ -65,3 +66,16 @@ def corpus_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def corpus_private_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document with surrogates in place of private data."""
     return private_data.replace_private_data(documents(spark, root), key="corpus")
+
+
+def corpus_whitening(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings projected on their four strongest components, each scaled to deviation 1."""
+    rows = spark.read.parquet(f"{root}/embeddings.parquet")
+    x = whitening.fixed_point(F.col("embedding"), 256)
+    whitened = whitening.whiten(rows.select("vec_id", x.alias("vector")), count=4)
+    return whitened.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def corpus_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that every document names or grants."""
+    return license_scan.scan_licenses(documents(spark, root))
