@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.plans import analytics, audits, reports, run_reports
+from starload.plans import analytics, audits, history, ledger, reports, run_reports
 from starload.plans.calendar import build_dim_time, month_rate_table as month_rates, parse_rate_rows
 from starload.plans.dimensions import build_dim_product
 from starload.plans.facts import fact_columns, flatten_feed, monthly_facts
 from starload.plans.runner import load_warehouse as run_warehouse
 from starload.plans.runner import read_warehouse_table, run_load
 from starload.plans.warehouse import Warehouse, build_dimensions, build_document_load, build_warehouse
+from starload.schemas import CUSTOMER_HISTORY
 from starload.session import scratch_path
 from starload.sinks.store import TableStore
 from starload.sources.tables import SourceTables, read_raw_tables
@@ -90,6 +91,19 @@ def fact_sales_table(spark: SparkSession, target: str) -> DataFrame | None:
     return read_warehouse_table(TableStore(spark, target), "FACT_Sales")
 
 
+def customer_history_scd2(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the periods of every customer's attributes and return them."""
+    t = sources(spark, root)
+    store = TableStore(spark, target or scratch_path(spark, "history"))
+    store.replace("DIM_Customer_History", history.customer_history(t["partners"], t["partner_history"], t["zones"]), schema=CUSTOMER_HISTORY)
+    return store.read("DIM_Customer_History", CUSTOMER_HISTORY)
+
+
+def append_sales_ledger(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append the sales rows of all sources to the ledger under ``target`` and return it."""
+    return ledger.append_sales_ledger(sources(spark, root), TableStore(spark, target or scratch_path(spark, "ledger")))
+
+
 # -- run reports ----------------------------------------------------------------
 
 def collect_load_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -275,6 +289,21 @@ def unknown_feed_items(spark, root):
     return audits.unknown_feed_items(sources(spark, root))
 
 
+def zone_sales_then_and_now(spark, root):
+    t = sources(spark, root)
+    _, time, customer, product, salesperson = build_dimensions(t)
+    looked_up, _ = build_document_load(t, time, customer, product, salesperson)
+    return history.zone_sales_then_and_now(looked_up, history.customer_history(t["partners"], t["partner_history"], t["zones"]))
+
+
+def match_returns_to_invoices(spark, root):
+    return history.match_returns_to_invoices(sources(spark, root))
+
+
+def moving_average_rate_30d(spark, root):
+    return reports.moving_average_rate(calendar(spark, root), days=30)
+
+
 # -- analytics -------------------------------------------------------------------
 
 

@@ -37,7 +37,7 @@ INFERRED_SUPPLIER = "DUMMY"
 INFERRED_WAREHOUSE = ("WH01", "Warehouse JSON")
 
 
-def _code_names(codes: DataFrame) -> DataFrame:
+def code_names(codes: DataFrame) -> DataFrame:
     # Code tables are small and fixed in size; one name per code, never a fan-out.
     return broadcast_if_small(codes.groupBy("Code").agg(F.max("Name").alias("_name")))
 
@@ -45,7 +45,7 @@ def _code_names(codes: DataFrame) -> DataFrame:
 def customer_members(partners: DataFrame, zones: DataFrame) -> DataFrame:
     """Partners of type exactly ``C`` with zone name and defaults (no keys)."""
     customers = partners.where(F.col("CardType") == F.lit("C"))
-    joined = customers.join(_code_names(zones), F.col("U_Zona") == F.col("Code"), "left")
+    joined = customers.join(code_names(zones), F.col("U_Zona") == F.col("Code"), "left")
     return joined.select(
         F.col("CardCode").alias("cardCode"),
         F.col("CardName").alias("cardName"),
@@ -65,7 +65,7 @@ def product_members(articles: DataFrame, brands: DataFrame, stock: DataFrame) ->
         (F.sum("AvgPrice") / F.count("AvgPrice")).alias("_mean_cost")
     )
     joined = (
-        articles.join(_code_names(brands), F.col("U_Marca") == F.col("Code"), "left")
+        articles.join(code_names(brands), F.col("U_Marca") == F.col("Code"), "left")
         .join(cost, "ItemCode", "left")
     )
     return joined.select(

@@ -302,6 +302,25 @@ def fx_monthly_rate_stats(time_dim: DataFrame) -> DataFrame:
     )
 
 
+MOVING_AVERAGE_RATE_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT d.date, d.tipoCambio AS rate, avg(CAST(p.tipoCambio AS DOUBLE)) AS avg_30d, CAST(count(*) AS INTEGER) AS days
+FROM time_keys d JOIN time_keys p ON p.date BETWEEN d.date - 29 AND d.date GROUP BY 1, 2
+"""
+
+
+def moving_average_rate(time: DataFrame, days: int = 30) -> DataFrame:
+    """Mean rate of the calendar dates in the ``days`` days up to each date; missing days are not filled.
+
+    One task sorts the calendar, which has a row per day however much is sold.
+    """
+    day = F.date_diff("date", F.lit("1970-01-01").cast("date"))
+    trailing = Window.orderBy(day).rangeBetween(1 - days, 0)
+    return daily_rates(time).select(
+        "date", F.col("tipoCambio").alias("rate"), F.avg(F.col("tipoCambio").cast("double")).over(trailing).alias(f"avg_{days}d"),
+        F.count("*").over(trailing).cast("int").alias("days"),
+    )
+
+
 FX_MONTHLY_RATE_STATS_SQL = WAREHOUSE_TABLES_SQL + """
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS numberMonth, CAST(count(*) AS INTEGER) AS days,
        min(tipoCambio) AS min_rate, max(tipoCambio) AS max_rate, avg(CAST(tipoCambio AS DOUBLE)) AS avg_rate,

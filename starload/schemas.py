@@ -63,6 +63,13 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 SOURCE_SCHEMAS["credit_notes"] = SOURCE_SCHEMAS["invoices"]
 SOURCE_SCHEMAS["credit_note_lines"] = SOURCE_SCHEMAS["invoice_lines"]
 
+# Read only by the jobs that look back: earlier versions of partners, and typed workbook cells.
+HISTORY_SCHEMAS: dict[str, T.StructType] = {
+    "partner_history": _schema(
+        ("CardCode", S), ("LogNo", L), ("CardName", S), ("CardType", S), ("Country", S), ("U_Zona", S), ("UpdateTs", TS),
+    ),
+}
+
 # The ten tables copied from the operational database (the other two are files).
 DATABASE_TABLES = (
     "partners", "zones", "articles", "brands", "warehouse_stock", "salespeople",
@@ -88,6 +95,13 @@ FACT_SALES = _schema(
     ("idTime", L), ("idCustomer", L), ("idProduct", L), ("idSalesPerson", L), ("quantity", MONEY),
     ("price", MONEY), ("docTotal", AMOUNT), ("doctTotalFC", AMOUNT),
 )
+CUSTOMER_HISTORY = _schema(
+    ("cardCode", S), ("cardName", S), ("country", S), ("zone", S), ("valid_from", TS), ("valid_to", TS)
+)
+SALES_LEDGER = _schema(
+    ("source", S), ("DocEntry", L), ("LineNum", I), ("ItemCode", S), ("Quantity", MONEY), ("Price", MONEY),
+    ("LineTotal", MONEY), ("WhsCode", S), ("feed_file", S), ("period_pos", I), ("sale_pos", I),
+)
 REJECTS = _schema(("feed", S), ("ref", S), ("reason", S))
 
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {

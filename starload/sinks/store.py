@@ -7,6 +7,9 @@ once complete: readers take the highest committed version and never see a
 half-written table. Nothing is renamed or deleted; older versions stay as
 history. One writer per table is assumed.
 
+Appended rows go to folders of their own (``a000002``...), which add to the
+version before them: rows already stored are neither read nor rewritten.
+
 Progress of a multi-stage run is recorded as marker files under
 ``_runs/<run_id>/`` so that a stopped run can be resumed.
 """
@@ -18,7 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starload.sources.tables import conform
+from starload.sources.tables import conform, fill_columns
 
 COMMITTED = "_SUCCESS"
 
@@ -45,38 +48,38 @@ class TableStore:
     def _exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def _committed(self, base: str, kinds: str) -> list[str]:
+        """Complete folders ``<kind><number>...`` under ``base``, by number."""
+        names = sorted((v for v in self._list(base) if v[0] in kinds and v[1:7].isdigit()), key=lambda v: v[1:7])
+        return [v for v in names if self._exists(f"{base}/{v}/{COMMITTED}")]
+
     def committed_versions(self, name: str, partition: str | None = None) -> list[str]:
+        return self._committed(self._table_dir(name, partition), "v")
+
+    def current_paths(self, name: str, partition: str | None = None) -> list[str]:
+        """Folders that make up a table or one partition now: its latest version, and what was appended since."""
         base = self._table_dir(name, partition)
-        names = sorted(v for v in self._list(base) if v.startswith("v") and v[1:].isdigit())
-        return [v for v in names if self._exists(f"{base}/{v}/{COMMITTED}")]
+        names = self._committed(base, "va")
+        versions = [i for i, v in enumerate(names) if v[0] == "v"]
+        return [f"{base}/{v}" for v in names[versions[-1] if versions else 0:]]
 
     def _next_version(self, name: str, partition: str | None) -> str:
-        base = self._table_dir(name, partition)
-        numbers = [int(v[1:]) for v in self._list(base) if v.startswith("v") and v[1:].isdigit()]
-        return f"v{(max(numbers) + 1 if numbers else 1):06d}"
+        numbers = [int(v[1:7]) for v in self._list(self._table_dir(name, partition)) if v[0] in "va" and v[1:7].isdigit()]
+        return f"{max(numbers, default=0) + 1:06d}"
 
     def partitions(self, name: str) -> list[str]:
         return sorted(p for p in self._list(self._table_dir(name)) if "=" in p)
 
     # -- reading and writing ----------------------------------------------
     def exists(self, name: str) -> bool:
-        return bool(self.committed_versions(name)) or any(
-            self.committed_versions(name, p) for p in self.partitions(name)
-        )
+        return any(self.current_paths(name, p) for p in (None, *self.partitions(name)))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The latest committed version (of every partition), or None."""
-        paths = []
-        versions = self.committed_versions(name)
-        if versions:
-            paths.append(f"{self._table_dir(name)}/{versions[-1]}")
-        for part in self.partitions(name):
-            pv = self.committed_versions(name, part)
-            if pv:
-                paths.append(f"{self._table_dir(name, part)}/{pv[-1]}")
-        if not paths:
+        """The latest committed version (of every partition) with what was appended to it, or None."""
+        groups = [self.current_paths(name, part) for part in (None, *self.partitions(name))]
+        frames = [self.spark.read.parquet(*paths) for paths in groups if paths]
+        if not frames:
             return None
-        frames = [self.spark.read.parquet(p) for p in paths]
         df = frames[0]
         for f in frames[1:]:
             df = df.unionByName(f)
@@ -86,21 +89,23 @@ class TableStore:
         """Write ``df`` as the new version of a table or of one partition."""
         if schema is not None:
             df = conform(df, schema, name)
-        path = f"{self._table_dir(name, partition)}/{self._next_version(name, partition)}"
+        path = f"{self._table_dir(name, partition)}/v{self._next_version(name, partition)}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def append(self, name: str, df: DataFrame, partition: str | None = None) -> str:
-        """A new version holding the current rows plus ``df`` (plain append)."""
-        current = self.read_partition(name, partition)
-        combined = df if current is None else current.unionByName(df)
-        return self.replace(name, combined, partition)
+    def append(self, name: str, df: DataFrame, schema: T.StructType, batch: str, partition: str | None = None) -> bool:
+        """Add rows by column name; columns that ``df`` lacks are null, unknown ones fail.
 
-    def read_partition(self, name: str, partition: str | None) -> DataFrame | None:
-        versions = self.committed_versions(name, partition)
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self._table_dir(name, partition)}/{versions[-1]}")
+        Rows already stored stay in their files. ``batch`` names what is
+        appended: a batch that is already there is not written again, so a job
+        that was stopped can simply run again. Returns whether rows were written.
+        """
+        rows = fill_columns(df, schema, name)
+        base = self._table_dir(name, partition)
+        if any(v[8:] == batch for v in self._committed(base, "a")):
+            return False
+        rows.write.mode("errorifexists").parquet(f"{base}/a{self._next_version(name, partition)}-{batch}")
+        return True
 
     # -- tables rewritten a few partitions at a time ---------------------------
     def replace_partitions(self, name: str, df: DataFrame, column: str, touched: Iterable[str] = ()) -> str:
@@ -111,7 +116,7 @@ class TableStore:
         ``touched`` (``column=value``) that ``df`` has no rows for is empty
         from now on.
         """
-        path = f"{self._table_dir(name)}/{self._next_version(name, None)}"
+        path = f"{self._table_dir(name)}/v{self._next_version(name, None)}"
         for partition in touched:
             self._fs.mkdirs(self._Path(f"{path}/{partition}"))
         # The folder is this call's own; it becomes visible when Spark commits it.

@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.schemas import SOURCE_SCHEMAS
+from starload.schemas import HISTORY_SCHEMAS, SOURCE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -43,9 +44,22 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
     return df.select(*[f.name for f in schema.fields])
 
 
+def fill_columns(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
+    """Bring ``df`` to ``schema`` by column name; columns it lacks are null.
+
+    A column that the schema lacks, or of another type, raises
+    :class:`SchemaMismatch`: nothing is dropped silently.
+    """
+    unknown = [c for c in df.columns if c not in schema.names]
+    if unknown:
+        raise SchemaMismatch(f"{table}: unknown " + ", ".join(unknown))
+    filled = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in df.columns})
+    return conform(filled, schema, table)
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read ``<root>/<name>.parquet`` conformed to its declared schema."""
-    declared = schema if schema is not None else SOURCE_SCHEMAS[name]
+    declared = schema if schema is not None else {**SOURCE_SCHEMAS, **HISTORY_SCHEMAS}[name]
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return conform(df, declared, name)
 
@@ -65,7 +79,7 @@ class SourceTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if name not in SOURCE_SCHEMAS or self.root is None:
+            if name not in {**SOURCE_SCHEMAS, **HISTORY_SCHEMAS} or self.root is None:
                 raise KeyError(name)
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
