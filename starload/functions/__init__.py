@@ -5,6 +5,7 @@ from starload.functions.columns import (
     SERIAL_EPOCH,
     add_years,
     calendar_parts,
+    date_of_serial,
     first_missing,
     line_usd,
     member_name,
@@ -21,7 +22,7 @@ from starload.functions.columns import (
 )
 
 __all__ = [
-    "PLAIN_DECIMAL", "SERIAL_EPOCH", "add_years", "calendar_parts", "first_missing", "line_usd",
+    "PLAIN_DECIMAL", "SERIAL_EPOCH", "add_years", "calendar_parts", "date_of_serial", "first_missing", "line_usd",
     "month_name", "month_start", "null_default", "parse_plain_decimal", "parse_rate",
     "parse_sheet_date", "round_cents", "to_colones", "truncate_to_int", "member_name", "period_label",
 ]

@@ -24,6 +24,7 @@ MONTH_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 DAY_SERIAL = r"^[0-9]+$"
 # Day zero of workbook day serials (the 1900 date system as stored).
 SERIAL_EPOCH = "1899-12-30"
+SERIAL_EPOCH_1904 = "1904-01-01"  # of workbooks in the 1904 date system
 LAST_SERIAL = 2_958_465  # 9999-12-31
 
 
@@ -75,6 +76,17 @@ def parse_sheet_date(col: Column | str, day_first: bool = False) -> Column:
     )
 
 
+def date_of_serial(number: Column | str, date1904: Column | str) -> Column:
+    """Date of a day number in a workbook's date system; a time of day is dropped.
+
+    NULL when negative or after the year 9999.
+    """
+    days = F.floor(_c(number).try_cast("decimal(19,6)"))
+    epoch = F.when(_c(date1904), F.lit(SERIAL_EPOCH_1904)).otherwise(F.lit(SERIAL_EPOCH)).cast("date")
+    last = F.date_diff(F.lit("9999-12-31").cast("date"), epoch)
+    return F.when((days >= 0) & (days <= last), F.date_add(epoch, F.when(days.between(0, last), days).cast("int")))
+
+
 def month_name(date: Column | str) -> Column:
     """Full English month name, such as ``January``."""
     return F.date_format(_c(date), "MMMM")
@@ -151,6 +163,6 @@ def first_missing(checks: list[tuple[Column, str]]) -> Column:
 
 __all__ = [
     "PLAIN_DECIMAL", "SERIAL_EPOCH", "null_default", "parse_plain_decimal", "parse_rate",
-    "parse_sheet_date", "month_name", "calendar_parts", "month_start", "add_years",
+    "parse_sheet_date", "date_of_serial", "month_name", "calendar_parts", "month_start", "add_years",
     "truncate_to_int", "round_cents", "line_usd", "to_colones", "first_missing", "period_label", "member_name",
 ]

@@ -7,13 +7,14 @@ A date given twice keeps both rows; lookups use the later one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions import calendar_parts, parse_rate, parse_sheet_date
+from starload.functions import calendar_parts, date_of_serial, parse_rate, parse_sheet_date
 from starload.operators.keys import key_map, max_key, number_rows
 from starload.operators.quality import require_columns
-from starload.schemas import DIM_TIME
+from starload.schemas import DIM_TIME, MONEY, REJECTS
+from starload.sinks.store import TableStore
 
 RATE_SHEET = "Sheet1"
 DATE_COLUMN = "Fecha"
@@ -33,6 +34,11 @@ def rate_sheet_rows(sheet: DataFrame, sheet_name: str = RATE_SHEET) -> DataFrame
     return df
 
 
+def rate_reason() -> Column:
+    """Why a parsed row is no calendar member: ``bad_date`` before ``bad_rate``, NULL when it is one."""
+    return F.when(F.col("date").isNull(), F.lit("bad_date")).when(F.col("tipoCambio").isNull(), F.lit("bad_rate"))
+
+
 def parse_rate_rows(sheet: DataFrame, sheet_name: str = RATE_SHEET, day_first: bool = False) -> DataFrame:
     """Parse each sheet row: ``workbook, row_no, date, tipoCambio, reason``.
 
@@ -43,10 +49,26 @@ def parse_rate_rows(sheet: DataFrame, sheet_name: str = RATE_SHEET, day_first: b
     date = parse_sheet_date(F.col(DATE_COLUMN), day_first=day_first)
     rate = parse_rate(F.col(RATE_COLUMN))
     parsed = rows.select("workbook", "row_no", date.alias("date"), rate.alias("tipoCambio"))
-    reason = F.when(F.col("date").isNull(), F.lit("bad_date")).when(
-        F.col("tipoCambio").isNull(), F.lit("bad_rate")
-    )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", rate_reason())
+
+
+def parse_typed_cells(cells: DataFrame) -> DataFrame:
+    """The same for cells that keep their own types (``read_typed_rate_cells``).
+
+    A date number follows its file's date system and a rate number is taken as
+    it is; text follows the rules above.
+    """
+    date = F.when(F.col("FechaNumber").isNotNull(), date_of_serial("FechaNumber", "date1904")).otherwise(parse_sheet_date("FechaText"))
+    rate = F.when(F.col("RateNumber").isNotNull(), F.col("RateNumber").try_cast(MONEY)).otherwise(parse_rate("RateText"))
+    return cells.select("workbook", "row_no", date.alias("date"), rate.alias("tipoCambio")).withColumn("reason", rate_reason())
+
+
+def load_dated_rates(cells: DataFrame, store: TableStore) -> DataFrame:
+    """Write the dated rates of typed cells, and the rows without a valid date or rate with their reason."""
+    parsed = parse_typed_cells(cells)
+    store.replace("rejects", rate_rejects(parsed), partition="feed=dated_rates", schema=REJECTS)
+    store.replace("dated_rates", parsed.where("reason IS NULL").select("workbook", "row_no", "date", "tipoCambio"))
+    return store.read("dated_rates")
 
 
 def rate_rejects(parsed: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from xlsx import workbook
 from starload.sources.feeds import flatten_periods, parse_documents, periods_to_documents, read_monthly_feed
 from starload.sources.tables import SchemaMismatch, SourceTables, conform, read_table
 from starload.schemas import SOURCE_SCHEMAS
-from starload.sources.workbooks import read_rate_workbooks
+from starload.plans.calendar import load_dated_rates
+from starload.sinks.store import TableStore
+from starload.sources.workbooks import read_rate_workbooks, read_typed_rate_cells
 
 
 def test_source_tables_conform(spark, data_dir):
@@ -134,3 +136,21 @@ def test_day_serials_may_be_padded(spark):
 
     rows = spark.createDataFrame([("45293",), ("000045293",), ("99999999999",)], "d string").select(parse_sheet_date("d").alias("d"))
     assert [str(r.d) for r in rows.collect()] == ["2024-01-02", "2024-01-02", "None"]
+
+
+def test_date_numbers_follow_the_date_system_of_their_file(spark):
+    folder = tempfile.mkdtemp()
+    rows = {"Sheet1": [(1, ["Fecha", "TipoCambio_USD_CRC"]), (2, [0.75, 500]), (3, [40000, "501,5"]), (4, [-1, 502]), (5, ["40000", 503.25]),
+                       (6, [2957004, 504]), (7, [None, 505]), (8, [41000.5, "s.d."])]}
+    for name, system in (("a.xlsx", None), ("b.xlsx", "1"), ("c.xlsx", "false"), ("d.xlsx", "true")):
+        _write(folder, name, workbook(rows, date1904=system))
+    store = TableStore(spark, tempfile.mkdtemp())
+    found = {(r.workbook[0], r.row_no): (str(r.date), float(r.tipoCambio)) for r in load_dated_rates(read_typed_rate_cells(spark, folder), store).collect()}
+    since_1900 = {2: ("1899-12-30", 500), 3: ("2009-07-06", 501.5), 5: ("2009-07-06", 503.25), 6: ("9995-12-31", 504)}
+    since_1904 = {2: ("1904-01-01", 500), 3: ("2013-07-07", 501.5), 5: ("2009-07-06", 503.25)}
+    assert found == {(f, n): v for f in "abcd" for n, v in (since_1904 if f in "bd" else since_1900).items()}
+    rejects = {r.ref: r.reason for r in store.read("rejects").collect()}
+    assert {k: v for k, v in rejects.items() if k[0] == "b"} == {"b.xlsx:4": "bad_date", "b.xlsx:6": "bad_date", "b.xlsx:7": "bad_date", "b.xlsx:8": "bad_rate"}
+    # Read as text, date numbers of both systems mean the same day.
+    text = {r.workbook[0]: r.Fecha for r in read_rate_workbooks(spark, folder).where("row_no = 3").collect()}
+    assert text == {"a": "40000", "b": "41462", "c": "40000", "d": "41462"}

@@ -18,7 +18,7 @@ def _col(i: int) -> str:
     return s
 
 
-def workbook(sheets: dict[str, list[tuple[int, list]]], shared: bool = False) -> bytes:
+def workbook(sheets: dict[str, list[tuple[int, list]]], shared: bool = False, date1904: str | None = None) -> bytes:
     strings: list[str] = []
 
     def cell(ref, v):
@@ -40,7 +40,8 @@ def workbook(sheets: dict[str, list[tuple[int, list]]], shared: bool = False) ->
         )
         parts[f"xl/worksheets/sheet{i + 1}.xml"] = f'<worksheet xmlns="{NS}"><sheetData>{body}</sheetData></worksheet>'
     parts["xl/workbook.xml"] = (
-        f'<workbook xmlns="{NS}" xmlns:r="{REL}"><sheets>'
+        f'<workbook xmlns="{NS}" xmlns:r="{REL}">'
+        + (f'<workbookPr date1904="{date1904}"/>' if date1904 else "") + "<sheets>"
         + "".join(f'<sheet name="{escape(n)}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(names))
         + "</sheets></workbook>"
     )
