@@ -17,7 +17,7 @@ from starload.plans.dimensions import build_dim_product
 from starload.plans.facts import fact_columns, flatten_feed, monthly_facts
 from starload.plans.runner import load_warehouse as run_warehouse
 from starload.plans.runner import read_warehouse_table, run_load
-from starload.plans.warehouse import Warehouse, build_dimensions, build_document_load, build_warehouse
+from starload.plans.warehouse import StoredWarehouse, Warehouse, build_dimensions, build_document_load, build_warehouse
 from starload.schemas import CUSTOMER_HISTORY
 from starload.session import scratch_path
 from starload.sinks.store import TableStore
@@ -87,8 +87,9 @@ def load_warehouse(spark: SparkSession, root: str, target: str | None = None) ->
     return run_warehouse(spark, sources(spark, root), store)
 
 
-def fact_sales_table(spark: SparkSession, target: str) -> DataFrame | None:
-    return read_warehouse_table(TableStore(spark, target), "FACT_Sales")
+def stored_warehouse(spark: SparkSession, target: str) -> StoredWarehouse:
+    """The warehouse that a run wrote under ``target``, for reports that need no source table."""
+    return StoredWarehouse.latest(TableStore(spark, target))
 
 
 def customer_history_scd2(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

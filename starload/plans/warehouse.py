@@ -25,7 +25,8 @@ from starload.plans.facts import (
     monthly_facts,
 )
 from starload.operators.concurrency import run_concurrently
-from starload.schemas import FACT_COLUMNS
+from starload.schemas import FACT_COLUMNS, FACT_SALES, WAREHOUSE_SCHEMAS
+from starload.sinks.store import TableStore
 
 
 @dataclass
@@ -81,6 +82,49 @@ class Warehouse:
         }
 
 
+FEEDS = ("documents", "monthly")
+
+
+@dataclass
+class StoredWarehouse:
+    """The tables that a warehouse run wrote; reading them touches no source table.
+
+    Reports that need no more than the columns of ``FACT_Sales`` and the feed
+    take it in place of :class:`Warehouse`.
+    """
+
+    time: DataFrame
+    customer: DataFrame
+    product: DataFrame
+    salesperson: DataFrame
+    facts: DataFrame
+
+    @classmethod
+    def at(cls, store: TableStore, paths: dict[str, list[str]]) -> "StoredWarehouse":
+        """The warehouse as it stood when ``stored_paths`` gave these folders."""
+        dims = [store.read_paths(paths[name], WAREHOUSE_SCHEMAS[name]) for name in ("DIM_Time", "DIM_Customer", "DIM_Product", "DIM_SalesPerson")]
+        feeds = [store.read_paths(paths[f"FACT_Sales/{feed}"], FACT_SALES).withColumn("feed", F.lit(feed)) for feed in FEEDS]
+        return cls(*dims, feeds[0].unionByName(feeds[1]))
+
+    @classmethod
+    def latest(cls, store: TableStore) -> "StoredWarehouse":
+        return cls.at(store, stored_paths(store))
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self.facts.select(*FACT_COLUMNS)
+
+    @property
+    def document_facts(self) -> DataFrame:
+        return self.facts.where(F.col("feed") == "documents")
+
+
+def stored_paths(store: TableStore) -> dict[str, list[str]]:
+    """The folders that hold each warehouse table now. Later loads write new ones and leave these."""
+    found = {name: store.current_paths(name) for name in ("DIM_Time", "DIM_Customer", "DIM_Product", "DIM_SalesPerson")}
+    return found | {f"FACT_Sales/{feed}": store.current_paths("FACT_Sales", f"feed={feed}") for feed in FEEDS}
+
+
 def build_dimensions(tables, existing: dict[str, DataFrame] | None = None):
     """The calendar and the three source dimensions (before monthly additions).
 

@@ -103,6 +103,11 @@ SALES_LEDGER = _schema(
     ("LineTotal", MONEY), ("WhsCode", S), ("feed_file", S), ("period_pos", I), ("sale_pos", I),
 )
 REJECTS = _schema(("feed", S), ("ref", S), ("reason", S))
+# Kept of every run, when the next one replaces the warehouse.
+RUN_REJECTS = _schema(("run_date", D), ("feed", S), ("ref", S), ("reason", S))
+RUN_COUNTS = _schema(
+    ("run_date", D), ("load", S), ("rows_read", L), ("rows_written", L), ("rows_rejected", L), ("rows_skipped", L)
+)
 
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "DIM_Time": DIM_TIME,

@@ -107,6 +107,11 @@ class TableStore:
         rows.write.mode("errorifexists").parquet(f"{base}/a{self._next_version(name, partition)}-{batch}")
         return True
 
+    def read_paths(self, paths: Iterable[str], schema: T.StructType) -> DataFrame:
+        """Rows of version folders, such as ``current_paths`` named earlier; no folder gives no rows."""
+        paths = list(paths)
+        return conform(self.spark.read.parquet(*paths), schema) if paths else self.spark.createDataFrame([], schema)
+
     # -- tables rewritten a few partitions at a time ---------------------------
     def replace_partitions(self, name: str, df: DataFrame, column: str, touched: Iterable[str] = ()) -> str:
         """One job writes a new version of the partitions in ``df`` and in ``touched``.
