@@ -39,10 +39,11 @@ _START = r"(?<![\p{Lu}\p{Ll}\p{M}\p{N}])"
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 _LETTER = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]"
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
-# In order of preference where two begin at one place.
+# In order of preference where two begin at one place. The part of a mail address before the @ has
+# 64 characters at most and a host name 127 parts, which keeps long dotted texts cheap.
 PATTERNS = {
-    "mail": rf"(?:(?<!{_LETTER}){_LETTER}(?:{_LETTER}|[._%+-])*+|(?<![{_UNSPACED}])[{_UNSPACED}]++)"
-            r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}",  # a host name has 127 parts at most
+    "mail": rf"(?:(?<!{_LETTER}){_LETTER}(?:{_LETTER}|[._%+-]){{0,63}}+|(?<![{_UNSPACED}])[{_UNSPACED}]++)"
+            r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
@@ -121,16 +122,24 @@ def _with_check_digit(digits: Column) -> Column:
 
 
 def _surrogate(key: str, kind: Column, core: Column, attempt: Column) -> Column:
+    """The surrogate drawn in one attempt.
+
+    Short values have few surrogates of their own length. From the fourth
+    attempt on, each adds a character, and numbers of an address may have three
+    digits (after ten attempts it gets further numbers): no value draws forever.
+    """
     digest = _draws(key, kind, core, attempt.cast("string"))
-    disguised = _disguised(core, digest)
-    octets = F.array_join(F.transform(F.split(core, r"\."), lambda o, i: (
-        F.when(F.length(o) == 3, 100 + F.pmod(_number(digest, i), F.lit(156))).when(F.length(o) == 2, 10 + F.pmod(_number(digest, i), F.lit(90)))
+    more = F.greatest(attempt - 2, F.lit(0))
+    disguised = _disguised(F.concat(core, F.repeat(F.when(kind == "secret", "x").otherwise("0"), more)), digest)
+    parts = F.concat(F.split(core, r"\."), F.array_repeat(F.lit("0"), F.greatest(attempt - 9, F.lit(0))))
+    octets = F.array_join(F.transform(parts, lambda o, i: (
+        F.when((F.length(o) == 3) | (more > 0), 100 + F.pmod(_number(digest, i), F.lit(156))).when(F.length(o) == 2, 10 + F.pmod(_number(digest, i), F.lit(90)))
         .otherwise(1 + F.pmod(_number(digest, i), F.lit(9)))).cast("string")), ".")
     # One domain keeps one surrogate, and its last part as it is.
     domain = F.substring_index(core, "@", -1)
     host = F.regexp_extract(domain, r"^(.*)\.[^.]*$", 1)
     mail = F.concat(
-        F.substring_index(disguised, "@", 1), F.lit("@"), _disguised(host, _draws(key, F.lit("domain"), host)),
+        _disguised(F.concat(F.substring_index(core, "@", 1), F.repeat(F.lit("x"), more)), digest), F.lit("@"), _disguised(host, _draws(key, F.lit("domain"), host)),
         F.lit("."), F.substring_index(domain, ".", -1),
     )
     name = F.lit(None).cast("string")
@@ -163,7 +172,8 @@ def _written_like(kind: Column, value: Column, surrogate: Column) -> Column:
         taken = F.regexp_like(char, solid)
         return F.struct(F.concat(seen["out"], F.when(taken, new).otherwise(char)).alias("out"), (seen["at"] + taken.cast("int")).alias("at"))
 
-    overlaid = F.aggregate(F.split(value, ""), start, add)["out"]
+    # A surrogate longer than its value goes on after it.
+    overlaid = F.aggregate(F.split(value, ""), start, add, lambda end: F.concat(end["out"], F.substring(surrogate, end["at"], F.length(surrogate))))
     return F.when(kind.isin("given", "family"), F.initcap(surrogate)).when(kind == "secret", surrogate).otherwise(overlaid)
 
 

@@ -176,6 +176,24 @@ def test_sources_come_near_their_targets(spark):
         mixing.mix_sources(few, mixing.repeating_weights(few, [5, 2, 1])).count()
 
 
+def test_short_values_get_distinct_surrogates_however_many_there_are(spark):
+    # Made-up addresses and phone numbers: more than half of all with single digits.
+    rng = random.Random(9)
+    addresses = rng.sample([f"{a}.{b}.{c}.{d}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)], 5000)
+    phones = [f"+{n}" for n in rng.sample(range(10_000, 100_000), 500)]
+    docs = spark.createDataFrame([(i, " ".join(addresses[i::50] + phones[i::50])) for i in range(50)], "doc_id long, text string")
+    found = private_data.replace_private_data(docs, key="k").collect()
+    surrogates = [e.surrogate for r in found for e in r.entities]
+    assert len(set(surrogates)) == 5500 and not set(surrogates) & {*addresses, *phones}
+    assert all(r.text.split(" ") == [e.surrogate for e in r.entities] for r in found)
+
+
+def test_a_very_long_host_does_not_end_the_job(spark):
+    text = "x@" + "ab." * 40_000 + "com y@example.com"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert "y@example.com" not in private_data.replace_private_data(docs, key="k").first().text
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Made-up people and numbers.
     rows = [
