@@ -18,7 +18,7 @@ from starload.plans.facts import fact_columns, flatten_feed, monthly_facts
 from starload.plans.runner import load_warehouse as run_warehouse
 from starload.plans.runner import read_warehouse_table, run_load
 from starload.plans.warehouse import StoredWarehouse, Warehouse, build_dimensions, build_document_load, build_warehouse
-from starload.schemas import CUSTOMER_HISTORY
+from starload.schemas import CUSTOMER_HISTORY, FACT_COLUMNS
 from starload.session import scratch_path
 from starload.sinks.store import TableStore
 from starload.sources.tables import SourceTables, read_raw_tables
@@ -66,12 +66,15 @@ def load_dim_salesperson(spark: SparkSession, root: str, target: str | None = No
     return _load_table(spark, root, "load_dim_salesperson", "DIM_SalesPerson", target)
 
 
-def load_fact_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Signed, keyed document facts in dollars and colones."""
+def load_fact_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the document partition of the facts, with its rejected lines and row counts, and return its facts.
+
+    The dimensions are loaded first, so that the keys are theirs.
+    """
     t = sources(spark, root)
-    _, time, customer, product, salesperson = build_dimensions(t)
-    _, facts = build_document_load(t, time, customer, product, salesperson)
-    return fact_columns(facts)
+    store = TableStore(spark, target or scratch_path(spark, "load_fact_documents"))
+    run_warehouse(spark, t, store, stop_after="load_fact_documents")
+    return StoredWarehouse.latest(store).document_facts.select(*FACT_COLUMNS)
 
 
 def load_fact_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -107,8 +110,11 @@ def append_sales_ledger(spark: SparkSession, root: str, target: str | None = Non
 
 # -- run reports ----------------------------------------------------------------
 
-def collect_load_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return run_reports.collect_load_rejects(warehouse(spark, root))
+def collect_load_rejects(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Run the warehouse loads and return the table of rejects that they wrote."""
+    store = TableStore(spark, target or scratch_path(spark, "rejects"))
+    run_warehouse(spark, sources(spark, root), store)
+    return read_warehouse_table(store, "rejects")
 
 
 def load_run_counts(spark: SparkSession, root: str) -> DataFrame:

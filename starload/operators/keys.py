@@ -131,15 +131,17 @@ def append_members(
     natural: Sequence[str],
     id_col: str,
     columns: Sequence[str],
+    order_by: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add members whose natural key the dimension lacks; existing ones never change.
 
-    Returns ``(dimension, added)``: the extended dimension and the new rows.
+    New keys follow the current maximum in the order of ``order_by`` (columns of
+    ``members``), or of the natural key. Returns ``(dimension, added)``: the extended dimension and the new rows.
     """
     natural = list(natural)
     attrs = [c for c in columns if c != id_col]
-    missing = members.select(*attrs).join(existing.select(*natural), natural, "left_anti")
-    added = number_rows(missing, natural, id_col, start=max_key(existing, id_col)).select(*columns)
+    missing = members.join(existing.select(*natural), natural, "left_anti").select(*dict.fromkeys([*attrs, *(order_by or ())]))
+    added = number_rows(missing, order_by or natural, id_col, start=max_key(existing, id_col)).select(*columns)
     return existing.select(*columns).unionByName(added), added
 
 

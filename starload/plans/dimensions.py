@@ -35,6 +35,7 @@ INFERRED_PRODUCT_PREFIX = "Producto "
 INFERRED_BRAND = "Desconocido"
 INFERRED_SUPPLIER = "DUMMY"
 INFERRED_WAREHOUSE = ("WH01", "Warehouse JSON")
+FIRST_SEEN = ["first_file", "first_period_pos", "first_sale_pos"]
 
 
 def code_names(codes: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def ensure_placeholder_salesperson(salespeople: DataFrame) -> tuple[DataFrame, i
 
 
 def inferred_products(first_seen: DataFrame) -> DataFrame:
-    """Product members for unknown items, from ``item, first_price`` rows."""
+    """Product members for unknown items, with where in the feed each was first seen."""
     return first_seen.select(
         F.col("item").alias("itemCode"),
         member_name(F.col("item"), INFERRED_PRODUCT_PREFIX).alias("itemName"),
@@ -175,10 +176,14 @@ def inferred_products(first_seen: DataFrame) -> DataFrame:
         F.col("first_price").alias("avgPrice"),
         F.lit(INFERRED_SUPPLIER).alias("cardCode"),
         F.lit(INFERRED_WAREHOUSE[0]).alias("whsCode"),
-        F.lit(INFERRED_WAREHOUSE[1]).alias("whsName"),
+        F.lit(INFERRED_WAREHOUSE[1]).alias("whsName"), *FIRST_SEEN,
     )
 
 
 def add_inferred_products(products: DataFrame, first_seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Extend the product dimension with inferred members; existing members never change."""
-    return append_members(inferred_products(first_seen), products, ["itemCode"], "idProduct", PRODUCT_COLUMNS)
+    """Extend the product dimension with inferred members; existing members never change.
+
+    Keys follow the order in which the feed first shows the items, so loading
+    its files one by one gives the same keys as loading them together.
+    """
+    return append_members(inferred_products(first_seen), products, ["itemCode"], "idProduct", PRODUCT_COLUMNS, FIRST_SEEN)

@@ -255,7 +255,7 @@ def monthly_facts(
     (customer, placeholder_customer), (salesperson, placeholder_salesperson), (product, added) = run_concurrently(
         lambda: ensure_placeholder_customer(customer),
         lambda: ensure_placeholder_salesperson(salesperson),
-        lambda: add_inferred_products(product, first_seen.select("item", "first_price")),
+        lambda: add_inferred_products(product, first_seen),
     )
 
     months = month_rate_table(time).select(

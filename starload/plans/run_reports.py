@@ -19,11 +19,6 @@ LOADS = (
 )
 
 
-def collect_load_rejects(wh: Warehouse) -> DataFrame:
-    """Every input row the loads set aside, with its feed, reference and reason."""
-    return wh.rejects
-
-
 COLLECT_LOAD_REJECTS_SQL = WAREHOUSE_TABLES_SQL + "SELECT feed, ref, reason FROM rejects"
 
 

@@ -126,7 +126,7 @@ feed_unknown AS (
 dim_product AS (
   SELECT * FROM dim_product_src
   UNION ALL
-  SELECT (SELECT coalesce(max(idProduct), 0) FROM dim_product_src) + CAST(row_number() OVER (ORDER BY item) AS BIGINT),
+  SELECT (SELECT coalesce(max(idProduct), 0) FROM dim_product_src) + CAST(row_number() OVER (ORDER BY first_file, first_period_pos, first_sale_pos) AS BIGINT),
          item, 'Producto ' || item, 'Desconocido', 0, first_price, 'DUMMY', 'WH01', 'Warehouse JSON'
   FROM feed_unknown
 ),

@@ -100,7 +100,9 @@ def test_feed_file_stream_processes_each_file_once(spark):
     from starload.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALESPERSON, DIM_TIME
     from starload.sinks.store import TableStore
 
-    t = tables(spark)
+    # Five files; later ones first show items whose codes sort before earlier ones.
+    feed = [(f"feed_{i}.json", 0, "2024", "1", [("P1", "1", "2"), (f"N{9 - i}", "2", str(i + 1)), ("N9", "1", "3")]) for i in range(5)]
+    t = tables(spark, monthly_feed=feed)
     _, time, customer, product, salesperson = build_dimensions(t)
     base = tempfile.mkdtemp()
     store = TableStore(spark, f"{base}/wh")
@@ -108,11 +110,14 @@ def test_feed_file_stream_processes_each_file_once(spark):
                              ("DIM_Product", product, DIM_PRODUCT), ("DIM_SalesPerson", salesperson, DIM_SALESPERSON)):
         store.replace(name, df, schema=schema)
     os.makedirs(f"{base}/in")
-    for r in periods_to_documents(t["monthly_feed"]).collect():
-        with open(f"{base}/in/{r['feed_file']}", "w") as f:
-            f.write(r["value"])
-    fs.stream_monthly_feed_files(spark, f"{base}/in", store, f"{base}/out", f"{base}/ck")
+    documents = sorted(periods_to_documents(t["monthly_feed"]).collect(), key=lambda r: r["feed_file"])
+    for part in (documents[:3], documents[3:]):  # the stream stops and starts again between them
+        for r in part:
+            with open(f"{base}/in/{r['feed_file']}", "w") as f:
+                f.write(r["value"])
+        fs.stream_monthly_feed_files(spark, f"{base}/in", store, f"{base}/out", f"{base}/ck")
     out = fs.stream_monthly_feed_files(spark, f"{base}/in", store, f"{base}/out", f"{base}/ck")
-    batch = build_warehouse(t).monthly.facts.select(*ds.FACT_COLUMNS)
+    built = build_warehouse(t)
+    batch = built.monthly.facts.select(*ds.FACT_COLUMNS)
     assert sorted(map(repr, out.select(*ds.FACT_COLUMNS).collect())) == sorted(map(repr, batch.collect()))
-    assert store.read("DIM_Product").count() == 5
+    assert sorted(map(repr, store.read("DIM_Product", DIM_PRODUCT).collect())) == sorted(map(repr, built.product.select(*DIM_PRODUCT.names).collect()))
