@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.plans import analytics, audits, history, ledger, reports, run_reports
+from starload.plans import analytics, audits, history, ledger, portfolio, reports, run_reports
 from starload.plans.calendar import build_dim_time, month_rate_table as month_rates, parse_rate_rows
 from starload.plans.dimensions import build_dim_product
 from starload.plans.facts import fact_columns, flatten_feed, monthly_facts
@@ -307,6 +307,14 @@ def match_returns_to_invoices(spark, root):
     return history.match_returns_to_invoices(sources(spark, root))
 
 
+def product_abc_classes(spark, root):
+    return portfolio.product_abc_classes(warehouse(spark, root))
+
+
+def customer_cohort_retention(spark, root):
+    return portfolio.customer_cohort_retention(warehouse(spark, root))
+
+
 def moving_average_rate_30d(spark, root):
     return reports.moving_average_rate(calendar(spark, root), days=30)
 
