@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.arrow_rows import map_texts
-from starload.operators.keys import top_k_per_group
 from starload.session import ship_package
 
 UNDETERMINED = "und"
@@ -53,14 +52,13 @@ class LanguageModel:
 
 def learn_languages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-    max_documents: int = 2000, max_words: int = 20_000, max_grams: int = 10_000,
+    max_documents: int = 2000,
 ) -> LanguageModel:
     """Learn from labelled documents (rows without a language or text teach nothing).
 
     About ``max_documents`` documents of each language are used, chosen by a
-    hash of their id; of these, the ``max_words`` most frequent words and the
-    ``max_grams`` most frequent n-grams of each length and language are kept.
-    These bounds fix the model's size, so it can be collected and sent to tasks.
+    hash of their id. All their words and n-grams are kept. The number of
+    documents bounds the model, so it can be collected and sent to tasks.
     """
     labelled = docs.select(
         F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
@@ -88,22 +86,19 @@ def learn_languages(
     counted = (
         places.select("lang", "n", F.explode(F.array(*grams)).alias("entry")).where("entry IS NOT NULL")
         .groupBy("lang", "entry").agg(F.sum("n").alias("n")).withColumn("size", F.length("entry"))
-        .unionByName(words.where("n > 1").withColumn("size", F.lit(0)))
+        .unionByName(words.withColumn("size", F.lit(0)))
     )
-    order = [F.desc("n"), F.asc("entry")]
-    limit = F.when(F.col("size") == 0, max_words).otherwise(max_grams)
-    top = top_k_per_group(counted, ["lang", "size"], order, max(max_words, max_grams), bucket_key=["entry"])
     position = {k: i for i, k in enumerate(languages)}
     counts: list[dict[str, list[float]]] = [{} for _ in range(LONGEST_GRAM + 1)]
-    rows = top.where(F.col("rank") <= limit).select("lang", "size", "entry", "n").toArrow()
+    rows = counted.select("lang", "size", "entry", "n").toArrow()
     for lang, size, entry, n in zip(*(c.to_pylist() for c in rows.columns), strict=True):
         counts[size].setdefault(entry, [ABSENT] * len(languages))[position[lang]] = n
     model = LanguageModel(languages)
     for size, found in enumerate(counts):
         totals = [sum(x) for x in zip(*found.values(), strict=True)]
-        model.entries[size] = {
-            k: tuple(math.log(c / t) for c, t in zip(v, totals, strict=True)) for k, v in found.items()
-        }
+        # Rare entries have few different counts: those with the same counts share one tuple.
+        logs = {v: tuple(math.log(c / t) for c, t in zip(v, totals, strict=True)) for v in set(map(tuple, found.values()))}
+        model.entries[size] = {k: logs[tuple(v)] for k, v in found.items()}
     return model
 
 

@@ -251,3 +251,10 @@ class LineIndex:
         rest = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
         ordered = joined.select("id", "text", "lost", *[f"carried_{i}" for i in range(len(carry))])
         return ordered.mapInArrow(run, f"`{id_col}` {id_type}, n_lines bigint, n_dropped bigint, text string{rest}")
+
+    def clean_texts(self, docs: DataFrame, references: DataFrame | None = None) -> DataFrame:
+        """``docs`` with the text that ``clean`` leaves; all other columns stay, whatever their names."""
+        places = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in (self.id_col, self.text_col)}
+        cleaned = self.clean(docs.withColumnsRenamed(places), references, carry=list(places.values()))
+        names = {self.id_col: self.id_col, self.text_col: "text", **places}
+        return cleaned.select(*[F.col(names[c]).alias(c) for c in docs.columns])

@@ -26,22 +26,33 @@ def _repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more in the text."""
 
     def windows(hashes: Column) -> Column:
-        # Each number holds a window's hash above and its position in the low bits.
+        def window(i: Column) -> Column:
+            return F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), F.get(hashes, i + 2))
+
+        # Each number holds the upper part of a window's hash, then its position in the low bits.
         low = F.expr("1L") * F.pow(F.lit(2), F.ceil(F.log2(F.size(hashes)))).cast("bigint") - 1
         return _let(low, lambda mask: _let(F.sort_array(F.transform(
             F.sequence(F.lit(0), F.size(hashes) - 3),
-            lambda i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), F.get(hashes, i + 2))
-            .bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("bigint")),
-        )), lambda ordered: covered(ordered, mask)))
+            lambda i: window(i).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("bigint")),
+        )), lambda ordered: alike(ordered, mask, window)))
+
+    def alike(ordered: Column, mask: Column, window: Callable[[Column], Column]) -> Column:
+        """Of the windows that agree in the upper part, those that agree in the whole hash."""
+        def same(x: Column, j: Column) -> Column:
+            return F.coalesce(x.bitwiseXOR(F.get(ordered, j)).between(0, mask), F.lit(False))
+
+        found = F.filter(ordered, lambda x, j: same(x, j - 1) | same(x, j + 1))
+        places = F.transform(found, lambda x: x.bitwiseAND(mask))
+        whole = F.transform(places, lambda i: F.struct(window(i.cast("int")).alias("hash"), i.alias("place")))
+        return _let(F.sort_array(whole), covered)
 
-    def covered(ordered: Column, mask: Column) -> Column:
+    def covered(ordered: Column) -> Column:
         def same(x: Column, j: Column) -> Column:
-            return F.coalesce(x.bitwiseXOR(F.get(ordered, j)) <= mask, F.lit(False)) & F.coalesce(x.bitwiseXOR(F.get(ordered, j)) >= 0, F.lit(False))
+            return F.coalesce(x["hash"] == F.get(ordered, j)["hash"], F.lit(False))
 
         found = F.filter(ordered, lambda x, j: same(x, j - 1) | same(x, j + 1))
-        places = F.sort_array(F.transform(found, lambda x: x.bitwiseAND(mask)))
         start = F.struct(F.lit(-3).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("n"))
-        return F.aggregate(places, start, lambda seen, i: F.struct(
+        return F.aggregate(F.sort_array(F.transform(found, lambda x: x["place"])), start, lambda seen, i: F.struct(
             i.alias("last"), (seen["n"] + F.least(F.lit(3).cast("bigint"), i - seen["last"])).alias("n")
         ))["n"]
 

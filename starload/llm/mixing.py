@@ -128,7 +128,7 @@ def mix_sources(
 def draw_mixture(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """The rows of ``docs`` as often as ``mix`` (from ``mix_sources``) takes them; all columns stay."""
     taken = mix.where("copies > 0").select(
-        F.col(id_col).alias("mix_id"), F.col(source_col).alias("mix_source"), F.array_repeat(F.lit(0), F.col("copies")).alias("mix_copies")
+        F.col(id_col).alias("mix_id"), F.col(source_col).alias("mix_source"), F.explode(F.array_repeat(F.lit(0), F.col("copies")))
     )
     same = docs[id_col].eqNullSafe(taken["mix_id"]) & docs[source_col].eqNullSafe(taken["mix_source"])
-    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], F.explode(taken["mix_copies"]).alias("mix_copy")).drop("mix_copy")
+    return docs.join(taken, same).select(*[docs[c] for c in docs.columns])

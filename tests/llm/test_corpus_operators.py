@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from llm.corpora import no_documents, odd_documents
+from pyspark.sql import functions as F
 
 from starload.llm import line_dedup, line_quality, mixing, near_duplicates, private_data, tool_calls
 from starload.llm.components import connected_components
@@ -90,10 +91,19 @@ def test_quality_statistics_equal_brute_force(spark):
         repeated = {j for k in range(len(words) - 2) if seen[tuple(words[k:k + 3])] > 1 for j in range(k, k + 3)}
         lines = [x for x in texts[r.doc_id].split("\n") if x.strip()]
         assert (r.n_words, r.n_repeat_words, r.n_dup_lines) == (len(words), len(repeated), len(lines) - len(set(lines)))
+        assert (r.word_chars, r.n_symbols) == (sum(map(len, words)), sum(c in "#*$%&|<>" for c in texts[r.doc_id]))
     assert line_quality.judge_documents(odd_documents(spark)).count() == 12
     assert line_quality.judge_documents(no_documents(spark)).count() == 0
 
 
+def test_repeated_words_of_a_very_long_text_are_exact(spark):
+    # So many windows that the upper parts of some hashes agree by chance.
+    text = F.expr("concat_ws(' ', transform(sequence(1, 3000000), x -> hex(x)), 'A B C D')")
+    counts = line_quality.text_statistics(text)["counts"]
+    found = spark.range(1).select(counts.alias("c")).select("c.*").first()
+    assert (found.n_words, found.n_repeat_words) == (3_000_004, 8)
+
+
 def test_documents_made_of_a_hosts_lines_are_rejected(spark):
     own = [" ".join(f"u{i}x{j}" for j in range(60)) for i in range(8)]
     menu = " ".join(WORDS[:60])
