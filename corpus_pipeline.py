@@ -26,8 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take long lines that many documents hold out of all but one."""
     index = line_dedup.LineIndex.empty(spark, docs.schema["doc_id"].dataType.simpleString()).insert(docs)
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cleaned = index.clean(docs, index.references, carry=others)
+    cleaned = index.clean_texts(docs, index.references)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
