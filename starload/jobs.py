@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.plans import analytics, audits, history, ledger, portfolio, reports, run_reports
+from starload.plans import analytics, audits, history, ledger, portfolio, profiles, reports, run_reports, sharing
 from starload.plans.calendar import build_dim_time, month_rate_table as month_rates, parse_rate_rows
 from starload.plans.dimensions import build_dim_product
 from starload.plans.facts import fact_columns, flatten_feed, monthly_facts
 from starload.plans.runner import load_warehouse as run_warehouse
 from starload.plans.runner import read_warehouse_table, run_load
 from starload.plans.warehouse import StoredWarehouse, Warehouse, build_dimensions, build_document_load, build_warehouse
-from starload.schemas import CUSTOMER_HISTORY, FACT_COLUMNS
+from starload.schemas import CUSTOMER_HISTORY, FACT_COLUMNS, SOURCE_SCHEMAS
 from starload.session import scratch_path
 from starload.sinks.store import TableStore
 from starload.sources.tables import SourceTables, read_raw_tables
@@ -288,6 +288,16 @@ def duplicate_natural_keys(spark, root):
     return audits.duplicate_natural_keys(sources(spark, root))
 
 
+def profile_source_tables(spark, root):
+    """Nulls, blanks, distinct values and range of every column of the source tables, as stored."""
+    return profiles.profile_tables(read_raw_tables(spark, root, [*SOURCE_SCHEMAS, "partner_history", "rate_cells"]))
+
+
+def share_sales_documents(spark: SparkSession, root: str, secret: str, target: str | None = None) -> DataFrame:
+    """Write sales documents and partners under pseudonyms that only the secret can repeat."""
+    return sharing.share_sales_documents(sources(spark, root), TableStore(spark, target or scratch_path(spark, "shared")), secret)
+
+
 def case_mismatched_codes(spark, root):
     return audits.case_mismatched_codes(sources(spark, root))
 
