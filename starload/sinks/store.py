@@ -53,6 +53,10 @@ class TableStore:
         names = sorted((v for v in self._list(base) if v[0] in kinds and v[1:7].isdigit()), key=lambda v: v[1:7])
         return [v for v in names if self._exists(f"{base}/{v}/{COMMITTED}")]
 
+    def is_complete(self, folder: str) -> bool:
+        """Whether Spark has written the folder under the root to its end."""
+        return self._exists(f"{self.root}/{folder}/{COMMITTED}")
+
     def committed_versions(self, name: str, partition: str | None = None) -> list[str]:
         return self._committed(self._table_dir(name, partition), "v")
 

@@ -1,5 +1,6 @@
 """Streams over landings made in the test, stopped and restarted midway."""
 
+import os
 import tempfile
 
 from fixture_tables import tables
@@ -82,6 +83,13 @@ def test_late_alert_stream(spark):
     assert sorted(r["DocEntry"] for r in out.collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_a_landing_of_many_files_is_one_micro_batch(spark):
+    _, heads, _, _, _, base = _doc_landing(spark)
+    heads.repartition(4, "DocEntry").write.option("maxRecordsPerFile", 1).parquet(f"{base}/h/0")
+    ds.stream_late_document_alerts(spark, f"{base}/h", f"{base}/out", f"{base}/ck")
+    assert [f for f in os.listdir(f"{base}/ck/offsets") if f.isdigit()] == ["0"]
+
+
 def test_rate_sheet_stream_keys_follow_date_order_not_arrival(spark):
     t = tables(spark)
     rows = t["rate_sheet"]
