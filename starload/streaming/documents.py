@@ -166,8 +166,7 @@ def stream_customer_sales_state(spark: SparkSession, facts_path: str, out_path:
     updated customers are written keyed by batch id; the current state is the
     latest row per customer.
     """
-    schema = spark.read.parquet(facts_path).schema
-    facts = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(facts_path)
+    facts = read_file_stream(spark, facts_path, spark.read.parquet(f"{facts_path}/batch=*").schema)
     state = facts.groupBy("idCustomer").agg(
         F.coalesce(F.sum("doctTotalFC"), F.lit(0)).cast("decimal(38,6)").alias("net_usd"),
         F.coalesce(F.sum("docTotal"), F.lit(0)).cast("decimal(38,6)").alias("net_crc"),
