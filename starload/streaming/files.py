@@ -15,7 +15,7 @@ from starload.plans.facts import flatten_feed, monthly_facts
 from starload.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALESPERSON, DIM_TIME, SOURCE_SCHEMAS
 from starload.sinks.store import TableStore
 from starload.sources.feeds import parse_documents
-from starload.streaming.documents import _run
+from starload.streaming.documents import BATCH_BYTES, _run
 
 
 def stream_rate_sheet_updates(spark: SparkSession, rows_path: str, out_path: str, checkpoint: str) -> DataFrame:
@@ -51,18 +51,19 @@ def stream_rate_rejects(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def stream_monthly_feed_files(
-    spark: SparkSession, feed_path: str, store: TableStore, out_path: str, checkpoint: str, files_per_batch: int = 2
+    spark: SparkSession, feed_path: str, store: TableStore, out_path: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Load monthly feed documents as they land, each file exactly once.
 
-    Within a batch, files are handled in name order; unknown products are
+    A batch takes as many files as fit ``batch_bytes``, since each one reads and
+    writes the dimensions. Within it, files are handled in name order; unknown products are
     added to the stored product dimension as the batch that first shows them
     is processed (adding a member is idempotent by item code, so a replayed
     batch adds nothing). Facts and rejects of a batch are written under its
     batch id.
     """
     docs = (
-        spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.option("wholetext", True).option("maxBytesPerTrigger", batch_bytes)
         .option("pathGlobFilter", "*.json").text(feed_path)
         .select(F.col("_metadata.file_name").alias("feed_file"), "value")
     )

@@ -125,6 +125,8 @@ def test_feed_file_stream_processes_each_file_once(spark):
                 f.write(r["value"])
         fs.stream_monthly_feed_files(spark, f"{base}/in", store, f"{base}/out", f"{base}/ck")
     out = fs.stream_monthly_feed_files(spark, f"{base}/in", store, f"{base}/out", f"{base}/ck")
+    # One micro-batch for each time that files landed, however many they were.
+    assert sorted(f for f in os.listdir(f"{base}/ck/offsets") if f.isdigit()) == ["0", "1"]
     built = build_warehouse(t)
     batch = built.monthly.facts.select(*ds.FACT_COLUMNS)
     assert sorted(map(repr, out.select(*ds.FACT_COLUMNS).collect())) == sorted(map(repr, batch.collect()))
