@@ -59,10 +59,13 @@ def _run(writer, available_now: bool = True):
 
 def run_joined_lines(
     spark: SparkSession, headers_path: str, lines_path: str, state_path: str, checkpoint: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], None], sums: dict[str, F.Column] | None = None,
 ) -> None:
     """Hand each line to ``handle`` in the micro-batch that completes it: its own or its header's.
 
+    With ``sums``, lines are summed up per document before they meet or await
+    their header, and ``handle`` gets these sums instead of the lines.
+
     ``state_path`` keeps the headers so far, and the lines that wait after
     each batch. A replayed batch finds the state that the batch before it left
     and writes its own anew, so ``handle`` gets the same lines again.
@@ -75,9 +78,13 @@ def run_joined_lines(
         batch.where("is_header").select(*HEADER_COLUMNS).write.mode("overwrite").parquet(f"{known_path}/batch={batch_id:09d}")
         known = spark.read.parquet(known_path).where(F.col("batch") <= batch_id).select(*HEADER_COLUMNS)
         open_lines = batch.where("NOT is_header").select(*LINE_COLUMNS)
+        document = ["doc_type", "DocEntry"]
+        if sums:
+            open_lines = open_lines.select(*document, *[value.alias(name) for name, value in sums.items()])
         if batch_id > 0:
             open_lines = open_lines.unionByName(spark.read.parquet(f"{waiting_path}/batch={batch_id - 1:09d}"))
-        document = ["doc_type", "DocEntry"]
+        if sums:
+            open_lines = open_lines.groupBy(*document).agg(*[F.sum(name).cast(open_lines.schema[name].dataType).alias(name) for name in sums])
         open_lines.join(known.select(*document), document, "left_anti").write.mode("overwrite").parquet(f"{waiting_path}/batch={batch_id:09d}")
         handle(open_lines.join(known, document).withColumn("sign", document_sign()), batch_id)
 
@@ -123,7 +130,7 @@ def stream_daily_sales(
 
     def apply(joined: DataFrame, batch_id: int) -> None:
         documents = joined.groupBy("DocDate", "doc_type", "DocEntry").agg(
-            F.sum(F.col("sign") * F.col("Quantity") * F.col("Price")).alias("usd"), F.count(F.lit(1)).alias("lines"),
+            F.sum("usd").alias("usd"), F.sum("lines").alias("lines"),
         )
         # One task holds a month, or a part of it, so a batch leaves few files.
         month = F.date_format("DocDate", "yyyy-MM")
@@ -146,7 +153,8 @@ def stream_daily_sales(
         schema = "DocDate date, doc_type string, DocEntry bigint, usd decimal(38,6), lines bigint, batch int, month string"
         return spark.read.schema(schema).parquet(path)
 
-    run_joined_lines(spark, headers_path, lines_path, f"{checkpoint}/documents", checkpoint, apply)
+    sums = {"usd": document_sign() * F.col("Quantity") * F.col("Price"), "lines": F.lit(1).cast("bigint")}
+    run_joined_lines(spark, headers_path, lines_path, f"{checkpoint}/documents", checkpoint, apply, sums)
     return latest_per_key(spark.read.parquet(day_path), ["date"], ["date", "usd", "lines", "documents"])
 
 

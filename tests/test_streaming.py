@@ -57,6 +57,17 @@ def test_daily_sales_stream_updates_days_with_late_rows(spark):
     }
 
 
+def test_daily_sales_stream_keeps_one_row_per_waiting_document(spark):
+    _, heads, lines, _, _, base = _doc_landing(spark)
+    first = "doc_type = 'invoice' AND DocEntry = 1"
+    _land(heads.where(f"NOT ({first})"), f"{base}/h/0")
+    _land(lines, f"{base}/l/0")
+    ds.stream_daily_sales(spark, f"{base}/h", f"{base}/l", f"{base}/out", f"{base}/ck")
+    waiting = spark.read.parquet(f"{base}/ck/documents/waiting").where(first)
+    assert lines.where(first).count() > 1
+    assert [r["lines"] for r in waiting.collect()] == [lines.where(first).count()]
+
+
 def test_customer_state_stream(spark):
     t = tables(spark)
     _, time, customer, product, salesperson = build_dimensions(t)
