@@ -371,7 +371,13 @@ def duplicate_natural_keys(tables) -> DataFrame:
 
 
 def case_mismatched_codes(tables) -> DataFrame:
-    """Codes that miss their master row only by letter case or surrounding blanks."""
+    """Codes that miss their master row only by letter case or surrounding blanks.
+
+    Rows are counted per code first. A counted code then meets all master codes
+    that fold to the same text in one inner join, which also tells whether it
+    is one of them. An anti join would be moved below the count by the
+    optimizer and would then read every row.
+    """
     items = tables["articles"].select(F.col("ItemCode").alias("master"))
     zones = tables["zones"].select(F.col("Code").alias("master"))
     feed = flatten_feed(tables["monthly_feed"]).select(F.col("item").alias("code"))
@@ -384,11 +390,9 @@ def case_mismatched_codes(tables) -> DataFrame:
     out = None
     for source, codes, masters in checks:
         counted = codes.where(F.col("code").isNotNull()).groupBy("code").agg(F.count(F.lit(1)).alias("rows"))
-        exact = masters.select(F.col("master").alias("code")).distinct()
-        missing = counted.join(exact, "code", "left_anti")
-        folded = masters.groupBy(F.upper(F.trim("master")).alias("_fold")).agg(F.min("master").alias("matched_code"))
-        part = missing.join(folded, F.upper(F.trim("code")) == F.col("_fold")).select(
-            F.lit(source).alias("source"), "code", "matched_code", "rows"
+        folded = masters.groupBy(F.upper(F.trim("master")).alias("_fold")).agg(F.collect_set("master").alias("_masters"))
+        part = counted.join(folded, F.upper(F.trim("code")) == F.col("_fold")).where(~F.array_contains("_masters", F.col("code"))).select(
+            F.lit(source).alias("source"), "code", F.array_min("_masters").alias("matched_code"), "rows"
         )
         out = part if out is None else out.unionByName(part)
     return out

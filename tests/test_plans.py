@@ -4,9 +4,11 @@ products or Python evaluation in the loads; the calendar is broadcast."""
 import os
 
 import pytest
+from fixture_tables import tables
+from pyspark.sql import functions as F
 
 from starload import jobs
-from starload.plans import reports
+from starload.plans import audits, reports
 from starload.plans.dimensions import customer_members, product_members, salesperson_members
 from starload.plans.warehouse import build_warehouse
 from starload.sources.tables import SourceTables
@@ -53,3 +55,19 @@ def test_stock_is_aggregated_before_the_product_join(spark, folder):
     p = plan(product_members(t["articles"], t["brands"], t["warehouse_stock"]))
     # Partial aggregation of the stock rows happens below the join with articles.
     assert "partial_sum" in p and "partial_count" in p
+
+
+def test_codes_are_counted_before_they_meet_the_master_codes(spark, folder):
+    p = plan(audits.case_mismatched_codes(SourceTables(spark, folder)))
+    assert "LeftAnti" not in p
+
+
+def test_miscased_codes_take_the_first_master_that_folds_alike(spark):
+    stock = tables(spark)["articles"].where("ItemCode = 'P1'")
+    line = tables(spark)["invoice_lines"].limit(1)
+    t = tables(spark).with_tables(
+        articles=stock.unionByName(stock.withColumn("ItemCode", F.lit("p1"))),
+        invoice_lines=line.withColumn("ItemCode", F.explode(F.array(*map(F.lit, ["p1", " p1", "P1 ", "P1 ", "P7"])))),
+    )
+    found = audits.case_mismatched_codes(t).where("source = 'invoice_lines'").collect()
+    assert sorted(tuple(r)[1:] for r in found) == [(" p1", "P1", 1), ("P1 ", "P1", 2)]
