@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side.
+"""Submitting independent Spark jobs side by side, and sizing their tasks.
 
 Small jobs (numbering a dimension, checking a placeholder) spend most of
 their time in scheduling latency; Spark runs jobs from several driver
@@ -37,3 +37,14 @@ def broadcast_if_small(df, max_rows: int = 2_000_000):
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def tasks_for(df, rows_per_task: int = 500_000) -> int:
+    """How many tasks to deal the rows of ``df`` to, so that each gets about ``rows_per_task``.
+
+    Adaptive execution sizes tasks by compressed bytes. A task of short rows
+    then gets many millions of them, which take thirty times their compressed
+    size when they are sorted or hashed. ``repartition`` with this number
+    keeps that bounded however large the table is.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))

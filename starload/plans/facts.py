@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import first_missing, line_usd, month_start, parse_plain_decimal, round_cents, to_colones
-from starload.operators.concurrency import broadcast_if_small, run_concurrently
+from starload.operators.concurrency import broadcast_if_small, run_concurrently, tasks_for
 from starload.operators.keys import key_map
 from starload.plans.calendar import daily_rates, month_rate_table
 from starload.plans.dimensions import (
@@ -111,6 +111,8 @@ def keyed_document_lines(tables, keys: KeyMaps) -> DataFrame:
     are attached to the headers (several times fewer rows than lines) before
     the header-line join; only the product key is looked up per line. The
     result equals :func:`lookup_document_keys` over :func:`document_lines`.
+    Documents are dealt to as many tasks as their lines need, so what a task
+    sorts, and what a report then sums up in it, does not grow with the tables.
     """
     heads, lines = None, None
     for doc_type, h, ln, sign in DOCUMENT_TYPES:
@@ -128,7 +130,9 @@ def keyed_document_lines(tables, keys: KeyMaps) -> DataFrame:
         .join(broadcast_if_small(keys.salesperson), "SlpCode", "left")
         .join(broadcast_if_small(keys.time), "DocDate", "left")
     )
-    joined = lines.join(keyed_heads, ["doc_type", "DocEntry"], "inner")
+    document = ["doc_type", "DocEntry"]
+    tasks = tasks_for(lines)
+    joined = lines.repartition(tasks, *document).join(keyed_heads.repartition(tasks, *document), document, "inner")
     return joined.join(keys.product, "ItemCode", "left").withColumn("reason", _reason())
 
 

@@ -2,13 +2,15 @@
 products or Python evaluation in the loads; the calendar is broadcast."""
 
 import os
+import re
 
 import pytest
 from fixture_tables import tables
 from pyspark.sql import functions as F
 
 from starload import jobs
-from starload.plans import audits, reports
+from starload.operators.concurrency import tasks_for
+from starload.plans import audits, facts, reports
 from starload.plans.dimensions import customer_members, product_members, salesperson_members
 from starload.plans.warehouse import build_warehouse
 from starload.sources.tables import SourceTables
@@ -71,3 +73,15 @@ def test_miscased_codes_take_the_first_master_that_folds_alike(spark):
     )
     found = audits.case_mismatched_codes(t).where("source = 'invoice_lines'").collect()
     assert sorted(tuple(r)[1:] for r in found) == [(" p1", "P1", 1), ("P1 ", "P1", 2)]
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    few = spark.sparkContext.defaultParallelism
+    assert tasks_for(spark.range(10)) == few
+    assert tasks_for(spark.range(1001), rows_per_task=10) == 101
+
+
+def test_documents_are_dealt_by_their_number_of_lines(spark, folder, monkeypatch):
+    monkeypatch.setattr(facts, "tasks_for", lambda df: 37)
+    p = plan(build_warehouse(SourceTables(spark, folder)).lines)
+    assert len(re.findall(r"hashpartitioning\(doc_type#\d+, DocEntry#\d+L?, 37\), REPARTITION_BY_NUM", p)) == 2
