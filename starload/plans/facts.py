@@ -267,8 +267,9 @@ def monthly_facts(
     )
     products = key_map(product, "itemCode", "idProduct", alias="item")
     valid = parsed.where("valid")
+    # A feed file is small for the entries in it, so the planner would broadcast them all to every task.
     keyed = (
-        valid.join(products, "item", "left")
+        valid.join(products.hint("merge"), "item", "left")
         .join(broadcast_if_small(months), "month", "left")
         .withColumn(
             "reason",

@@ -85,3 +85,8 @@ def test_documents_are_dealt_by_their_number_of_lines(spark, folder, monkeypatch
     monkeypatch.setattr(facts, "tasks_for", lambda df: 37)
     p = plan(build_warehouse(SourceTables(spark, folder)).lines)
     assert len(re.findall(r"hashpartitioning\(doc_type#\d+, DocEntry#\d+L?, 37\), REPARTITION_BY_NUM", p)) == 2
+
+
+def test_feed_entries_are_not_broadcast(spark, folder):
+    p = plan(build_warehouse(SourceTables(spark, folder)).monthly.facts)
+    assert re.search(r"SortMergeJoin \[item#\d+\]", p)
