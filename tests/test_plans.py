@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starload import jobs
 from starload.operators.concurrency import tasks_for
-from starload.plans import audits, facts, reports
+from starload.plans import analytics, audits, facts, reports
 from starload.plans.dimensions import customer_members, product_members, salesperson_members
 from starload.plans.warehouse import build_warehouse
 from starload.sources.tables import SourceTables
@@ -90,3 +90,9 @@ def test_documents_are_dealt_by_their_number_of_lines(spark, folder, monkeypatch
 def test_feed_entries_are_not_broadcast(spark, folder):
     p = plan(build_warehouse(SourceTables(spark, folder)).monthly.facts)
     assert re.search(r"SortMergeJoin \[item#\d+\]", p)
+
+
+def test_invoices_are_dealt_by_their_number_of_lines_to_pair_products(spark, folder, monkeypatch):
+    monkeypatch.setattr(analytics, "tasks_for", lambda df: 37)
+    p = plan(analytics.product_pairs_in_documents(SourceTables(spark, folder)))
+    assert re.search(r"hashpartitioning\(DocEntry#\d+L?, 37\), REPARTITION_BY_NUM", p)
